@@ -8,11 +8,12 @@ dimension names. A miss, or a NULL value, gives the default id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordferry.functions.patterns import ilike_matches, is_usable_pattern
-from recordferry.operators.joins import broadcast_if_small
+from recordferry.operators.joins import is_small
+from recordferry.session import materialize
 
 
 def name_index(dim: DataFrame, name: str, id_col: str) -> DataFrame:
@@ -23,16 +24,21 @@ def name_index(dim: DataFrame, name: str, id_col: str) -> DataFrame:
 
 
 def lookup_id(df: DataFrame, key: str, dim: DataFrame, dim_name: str, dim_id: str,
-              default: int, out: str) -> DataFrame:
+              default: int, out: str, check_size: bool = False) -> DataFrame:
     """``df`` plus ``out``: the lowest id whose name equals ``key`` exactly.
 
-    Row count is preserved. The reduced dimension is broadcast when its size
-    is proven small; otherwise the join shuffles and adaptive execution splits
-    skewed keys.
+    Row count is preserved. The dimension is read from its own table, so
+    Catalyst knows its size when planning and broadcasts it when it is under
+    ``spark.sql.autoBroadcastJoinThreshold``; a larger one is joined by
+    shuffle, where adaptive execution splits skewed keys. Pass
+    ``check_size=True`` for a dimension computed from other tables: its rows
+    are then counted before a broadcast hint is given.
     """
     index = name_index(dim, dim_name, dim_id)
     index = index.select(F.col("_name").alias(f"_{out}_name"), F.col("_id").alias(f"_{out}_id"))
-    joined = df.join(broadcast_if_small(index), df[key] == F.col(f"_{out}_name"), "left")
+    if check_size and is_small(index):
+        index = F.broadcast(index)
+    joined = df.join(index, df[key] == F.col(f"_{out}_name"), "left")
     return joined.select(*df.columns,
                          F.coalesce(F.col(f"_{out}_id"), F.lit(default)).cast("long").alias(out))
 
@@ -45,9 +51,10 @@ def pattern_matches(patterns: DataFrame, pattern: str, dim: DataFrame, dim_name:
     distinct patterns x dimension rows, not records x dimension rows.
     """
     usable = patterns.where(is_usable_pattern(F.col(pattern)))
-    names = broadcast_if_small(
-        dim.where(F.col(dim_name).isNotNull())
-        .select(F.col(dim_name).alias("_dim_name"), F.col(dim_id).alias("_dim_id")))
+    # Catalyst broadcasts the side it estimates below the broadcast threshold:
+    # the dimension is computed from a small catalog table.
+    names = (dim.where(F.col(dim_name).isNotNull())
+             .select(F.col(dim_name).alias("_dim_name"), F.col(dim_id).alias("_dim_id")))
     return usable.join(names, ilike_matches(F.col("_dim_name"), F.col(pattern)), "inner")
 
 
@@ -60,11 +67,20 @@ def pattern_index(df: DataFrame, pattern: str, dim: DataFrame, dim_name: str,
 
 
 def lookup_id_like(df: DataFrame, pattern: str, dim: DataFrame, dim_name: str, dim_id: str,
-                   default: int, out: str) -> DataFrame:
-    """``df`` plus ``out``: the lowest id whose name matches the record's pattern."""
-    index = pattern_index(df, pattern, dim, dim_name, dim_id)
+                   default: int, out: str, patterns_from: DataFrame | None = None) -> DataFrame:
+    """``df`` plus ``out``: the lowest id whose name matches the record's pattern.
+
+    The pattern index is built from the distinct values of ``patterns_from``
+    (by default ``df``; pass the scanned source to avoid recomputing ``df``)
+    and staged as a table, so Catalyst plans the join with its real size:
+    broadcast under the threshold, else a shuffle join in which adaptive
+    execution splits the hot pattern values.
+    """
+    source = df if patterns_from is None else patterns_from
+    index = materialize(pattern_index(source.select(pattern), pattern, dim, dim_name, dim_id),
+                        "patterns")
     index = index.select(F.col(pattern).alias(f"_{out}_pattern"), F.col("_id").alias(f"_{out}_id"))
-    joined = df.join(broadcast_if_small(index), df[pattern] == F.col(f"_{out}_pattern"), "left")
+    joined = df.join(index, df[pattern] == F.col(f"_{out}_pattern"), "left")
     return joined.select(*df.columns,
                          F.coalesce(F.col(f"_{out}_id"), F.lit(default)).cast("long").alias(out))
 

@@ -18,9 +18,19 @@ from pyspark.sql import functions as F
 _POSITION_MASK = (1 << 33) - 1
 
 
+# Up to this many rows a single ordered window is cheaper than the
+# distributed path; the row count is checked before it is used.
+SMALL_TABLE_ROWS = 100_000
+
+
 def with_sequence(df: DataFrame, order: str, out: str = "seq", start: int = 1,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None,
+                  small_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """``df`` plus ``out`` = ``start`` + number of rows with a smaller ``order``."""
+    if small_rows and df.limit(small_rows + 1).count() <= small_rows:
+        # proven small: one ordered window over at most small_rows rows
+        rank = F.row_number().over(Window.orderBy(order)) + F.lit(start - 1)
+        return df.select(*df.columns, rank.cast("long").alias(out))
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, F.col(order))

@@ -80,10 +80,12 @@ def loaded_plans(spark: SparkSession, source_dir: str) -> DataFrame:
     return dimensions.load_normalized_plans(dimensions.plan_candidates(read_plans(spark, source_dir)))
 
 
-def resolve_keys(records: DataFrame, dims: Dimensions) -> DataFrame:
+def resolve_keys(records: DataFrame, dims: Dimensions,
+                 patterns_from: DataFrame | None = None) -> DataFrame:
     """Add the five dimension ids of the normalized schema."""
     df = lookup_id(records, "Status", dims.statuses, "status", "id", STATUS_DEFAULT, "status_id")
-    df = lookup_id_like(df, "Profile", dims.plans, "name", "id", PLAN_DEFAULT, "plan_id")
+    df = lookup_id_like(df, "Profile", dims.plans, "name", "id", PLAN_DEFAULT, "plan_id",
+                        patterns_from=patterns_from)
     df = lookup_id(df, "SubscriptionMode", dims.subscription_modes, "name", "id",
                    MODE_DEFAULT, "subscription_mode_id")
     df = lookup_id(df, "DisconnectionMode", dims.disconnection_modes, "name", "id",
@@ -158,15 +160,19 @@ def client_rejects(clients: DataFrame) -> DataFrame:
 
 
 def new_subscriptions(clients: DataFrame, existing: DataFrame | None, dims: Dimensions,
-                      allowed: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+                      allowed: Sequence[str] = (),
+                      materialized: bool = False) -> tuple[DataFrame, DataFrame]:
     """(subscriptions, source records) a normalized run inserts.
 
-    The source records -- one per new account, all legacy columns -- are
-    materialized once, so the subscription row and its three children come
-    from the same record and later appends to the target cannot change them.
+    The source records are one per new account, with all legacy columns.
+    A job that writes the result passes ``materialized=True``: the records are
+    then computed once, so the subscription row and its three children come
+    from the same record and appends to the target cannot change them.
     """
-    records = materialize(new_account_records(keep_allowed(clients, allowed), existing))
-    return subscription_rows(resolve_keys(records, dims)), records
+    records = new_account_records(keep_allowed(clients, allowed), existing)
+    if materialized:
+        records = materialize(records)
+    return subscription_rows(resolve_keys(records, dims, patterns_from=clients)), records
 
 
 # --- queries over a source folder ------------------------------------------------

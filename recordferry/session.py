@@ -57,11 +57,16 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/recordferry/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a staging table and read it back.
 
-    Used where a result feeds several writes, or is read after the tables it
-    was computed from have been appended to.
+    Cuts the lineage where a result feeds several steps, or is read after the
+    tables it was computed from have been appended to. The staging table is
+    written under the shared checkpoint folder, so it survives executor loss;
+    unlike an RDD checkpoint the plan runs once, and later steps still get
+    column pruning and filter pushdown on the staged Parquet.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_workspace(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
