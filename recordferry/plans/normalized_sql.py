@@ -1,7 +1,7 @@
 """Reference SQL of the normalized migration's queries (DuckDB dialect)."""
 
 from recordferry.plans.sql_rules import (
-    NORMALIZED_PLANS, PLAN_CANDIDATES, email_ok, first_records,
+    NORMALIZED_PLANS, PLAN_CANDIDATES, WIDE_PLANS, email_ok, first_records, ilike, safe_pattern,
     normalized_subscriptions, parts, registration_date, storable)
 
 ALLOWED = "('NORTH HILLCREST', 'SOUTH HILLCREST')"
@@ -104,3 +104,30 @@ SELECT src_ord, AccountName, ClientName, 'account_number' AS reason
 FROM client WHERE AccountNumber IS NULL"""
 
 
+
+PLAN_PATTERN_LOOKUP_SQL = f"""
+WITH np AS ({NORMALIZED_PLANS}), wp AS ({WIDE_PLANS}),
+c AS (SELECT src_ord, {safe_pattern('Profile')} AS pat FROM client)
+SELECT c.src_ord,
+       coalesce((SELECT min(p.id) FROM np p WHERE {ilike('p.name', 'c.pat')}), 0) AS plan_id,
+       coalesce((SELECT min(p.id) FROM wp p WHERE {ilike('p.name', 'c.pat')}), 1) AS plan_id_wide
+FROM c"""
+
+PROFILE_MATCH_COUNTS_SQL = f"""
+WITH np AS ({NORMALIZED_PLANS}),
+pr AS (SELECT Profile, count(*) AS records FROM client WHERE Profile IS NOT NULL GROUP BY Profile)
+SELECT pr.Profile, pr.records,
+       (SELECT count(*) FROM np p WHERE {ilike('p.name', safe_pattern('pr.Profile'))}) AS matches,
+       (SELECT min(p.id) FROM np p WHERE {ilike('p.name', safe_pattern('pr.Profile'))}) AS plan_id
+FROM pr"""
+
+UNMATCHED_PROFILES_SQL = f"""
+WITH np AS ({NORMALIZED_PLANS}),
+pr AS (SELECT Profile, count(*) AS records FROM client GROUP BY Profile)
+SELECT pr.Profile, pr.records FROM pr
+WHERE NOT EXISTS (SELECT 1 FROM np p WHERE {ilike('p.name', safe_pattern('pr.Profile'))})"""
+
+CLIENT_SEQUENCE_NUMBERS_SQL = """
+SELECT src_ord, row_number() OVER (ORDER BY src_ord) AS seq FROM client"""
+
+LAND_CLIENT_EXPORT_SQL = "SELECT * FROM client"
