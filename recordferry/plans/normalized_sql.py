@@ -131,3 +131,14 @@ CLIENT_SEQUENCE_NUMBERS_SQL = """
 SELECT src_ord, row_number() OVER (ORDER BY src_ord) AS seq FROM client"""
 
 LAND_CLIENT_EXPORT_SQL = "SELECT * FROM client"
+
+NORMALIZED_FINAL_STATE_AFTER_RESTART_SQL = f"""
+SELECT id, status_id, plan_id, connection_type_id, subscription_mode_id, disconnection_mode_id,
+       name, note, server_name, registration_date, activation_date FROM subscription
+UNION ALL
+SELECT id, status_id, plan_id, connection_type_id, subscription_mode_id, disconnection_mode_id,
+       name, note, server_name, registration_date, activation_date
+FROM ({normalized_subscriptions(first_records())})"""
+
+STREAM_IMPORT_LOG_SQL = NORMALIZED_IMPORT_LOG_SQL
+STREAM_NORMALIZED_SUBSCRIPTIONS_SQL = NORMALIZED_SUBSCRIPTIONS_SQL

@@ -60,3 +60,5 @@ WIDE_UPSERT_TWO_BATCHES_SQL = _wide_rows("""
                                               ORDER BY src_ord % 2 DESC, src_ord DESC) AS k
                  FROM client WHERE AccountNumber IS NOT NULL)
   WHERE k = 1""")
+
+STREAM_WIDE_UPSERT_SQL = WIDE_UPSERT_SUBSCRIPTIONS_SQL
