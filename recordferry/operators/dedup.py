@@ -1,10 +1,12 @@
 """First-wins and last-wins selection of one record per key.
 
-The winner is chosen with a grouped ``min``/``max`` over a struct that leads
-with the order column. The aggregate runs partially on every map task before
-the shuffle, so a key that holds a large share of all records (such as a
-placeholder account) reaches the shuffle as one row per task, not as a hot
-group.
+The winner of each key is found with a narrow grouped ``min``/``max`` of the
+order column -- a hash aggregate that runs partially on every map task, so a
+key holding a large share of all records (such as a placeholder account)
+reaches the shuffle as one row per task, not as a hot group. The winning
+records are then taken with a semi-join on (key, order): the join key
+includes the order column, so the rows of a hot key spread over all
+partitions. The order column must be unique within a key.
 """
 
 from __future__ import annotations
@@ -17,19 +19,17 @@ from pyspark.sql import functions as F
 
 def _pick(df: DataFrame, keys: Sequence[str], order: str, agg, count_as: str | None) -> DataFrame:
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys and c != order]
-    aggs = [agg(F.struct(order, *rest)).alias("_winner")]
-    if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
     cond = None
     for k in keys:
         cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
-    picked = df.where(cond).groupBy(*keys).agg(*aggs)
-    out = [F.col(k) for k in keys] + [F.col(f"_winner.{c}").alias(c) for c in [order] + rest]
+    keyed = df.where(cond)
+    aggs = [agg(order).alias(order)]
+    if count_as:
+        aggs.append(F.count(F.lit(1)).alias(count_as))
+    winners = keyed.groupBy(*keys).agg(*aggs)
     if count_as:
-        out.append(F.col(count_as))
-    ordered = [c for c in df.columns] + ([count_as] if count_as else [])
-    return picked.select(*out).select(*ordered)
+        return keyed.join(winners, keys + [order], "inner").select(*df.columns, count_as)
+    return keyed.join(winners, keys + [order], "left_semi").select(*df.columns)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: str,

@@ -43,19 +43,32 @@ def lookup_id(df: DataFrame, key: str, dim: DataFrame, dim_name: str, dim_id: st
                          F.coalesce(F.col(f"_{out}_id"), F.lit(default)).cast("long").alias(out))
 
 
+# Characters that make a pattern more than a case-insensitive literal.
+_PATTERN_SYNTAX = r"[%_\\]"
+
+
 def pattern_matches(patterns: DataFrame, pattern: str, dim: DataFrame, dim_name: str,
                     dim_id: str) -> DataFrame:
     """All (pattern, id) pairs where the dimension name matches the pattern.
 
-    Only distinct patterns are matched, so the nested-loop join costs
-    distinct patterns x dimension rows, not records x dimension rows.
+    Only distinct patterns are matched. A pattern without ``%``, ``_`` or a
+    backslash matches exactly the names equal to it ignoring case, so those
+    are resolved with an equi-join on the lower-cased text; only patterns with
+    wildcards or escapes go through the nested-loop LIKE join, which costs
+    wildcard patterns x dimension rows.
     """
     usable = patterns.where(is_usable_pattern(F.col(pattern)))
+    literal = ~F.col(pattern).rlike(_PATTERN_SYNTAX)
     # Catalyst broadcasts the side it estimates below the broadcast threshold:
     # the dimension is computed from a small catalog table.
     names = (dim.where(F.col(dim_name).isNotNull())
              .select(F.col(dim_name).alias("_dim_name"), F.col(dim_id).alias("_dim_id")))
-    return usable.join(names, ilike_matches(F.col("_dim_name"), F.col(pattern)), "inner")
+    exact = (usable.where(literal).withColumn("_folded", F.lower(F.col(pattern)))
+             .join(names.withColumn("_folded", F.lower("_dim_name")), "_folded", "inner")
+             .drop("_folded"))
+    wild = usable.where(~literal).join(
+        names, ilike_matches(F.col("_dim_name"), F.col(pattern)), "inner")
+    return exact.unionByName(wild)
 
 
 def pattern_index(df: DataFrame, pattern: str, dim: DataFrame, dim_name: str,
