@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: str, agg, count_as: str | None) -> DataFrame:
+def _pick(df: DataFrame, keys: Sequence[str], order: str, agg, count_as: str | None,
+          exclude: DataFrame | None = None) -> DataFrame:
     keys = list(keys)
     cond = None
     for k in keys:
@@ -27,19 +28,23 @@ def _pick(df: DataFrame, keys: Sequence[str], order: str, agg, count_as: str | N
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     winners = keyed.groupBy(*keys).agg(*aggs)
+    if exclude is not None:
+        # drop excluded keys while the winners are still one narrow row per key
+        winners = winners.join(exclude, keys, "left_anti")
     if count_as:
         return keyed.join(winners, keys + [order], "inner").select(*df.columns, count_as)
     return keyed.join(winners, keys + [order], "left_semi").select(*df.columns)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: str,
-               count_as: str | None = None) -> DataFrame:
+               count_as: str | None = None, exclude: DataFrame | None = None) -> DataFrame:
     """One row per non-NULL key: the record with the smallest ``order``.
 
     Rows with a NULL key are left out. ``count_as`` adds the number of
-    records of each key.
+    records of each key. Keys listed in ``exclude`` (a frame of key columns)
+    are dropped before the winning records are fetched.
     """
-    return _pick(df, keys, order, F.min, count_as)
+    return _pick(df, keys, order, F.min, count_as, exclude)
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: str,

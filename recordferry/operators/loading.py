@@ -25,14 +25,14 @@ def _any_null(keys: Sequence[str]):
     return cond
 
 
-def _anti(incoming: DataFrame, existing: DataFrame | None, keys: Sequence[str],
-          existing_keys: Sequence[str] | None = None) -> DataFrame:
+def _present(existing: DataFrame | None, keys: Sequence[str],
+             existing_keys: Sequence[str] | None = None) -> DataFrame | None:
+    """The non-NULL keys of ``existing``, named as in the incoming rows."""
     if existing is None:
-        return incoming
+        return None
     existing_keys = list(existing_keys or keys)
     present = existing.select([F.col(e).alias(k) for e, k in zip(existing_keys, keys)])
-    present = present.where(~_any_null(keys))
-    return incoming.join(present, list(keys), "left_anti")
+    return present.where(~_any_null(keys))
 
 
 def insert_if_absent(incoming: DataFrame, keys: Sequence[str], order: str,
@@ -44,9 +44,9 @@ def insert_if_absent(incoming: DataFrame, keys: Sequence[str], order: str,
     and only if the key is not in ``existing``. Rows with any NULL key column
     never match anything and are all inserted.
     """
-    keyed = keep_first(incoming, keys, order)
+    keyed = keep_first(incoming, keys, order, exclude=_present(existing, keys, existing_keys))
     unkeyed = incoming.where(_any_null(keys))
-    return _anti(keyed, existing, keys, existing_keys).unionByName(unkeyed)
+    return keyed.unionByName(unkeyed)
 
 
 def insert_new(incoming: DataFrame, keys: Sequence[str], order: str,
@@ -54,7 +54,7 @@ def insert_new(incoming: DataFrame, keys: Sequence[str], order: str,
                existing_keys: Sequence[str] | None = None) -> DataFrame:
     """Rows an ``ON CONFLICT DO NOTHING`` insert adds: stored rows win, then
     the first row of the batch. Rows with a NULL key are not inserted."""
-    return _anti(keep_first(incoming, keys, order), existing, keys, existing_keys)
+    return keep_first(incoming, keys, order, exclude=_present(existing, keys, existing_keys))
 
 
 def upsert(existing: DataFrame, incoming: DataFrame, keys: Sequence[str],

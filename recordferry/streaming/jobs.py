@@ -148,10 +148,7 @@ def run_wide_stream(spark: SparkSession, source_dir: str, work_dir: str,
                     as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Run the streaming wide migration; return the final subscription state."""
     clients = clients if clients is not None else client_stream(spark, source_dir)
-    dims = wide.WideDimensions.from_source(spark, source_dir)
-    dims = wide.WideDimensions(materialize(dims.plans, "plans"),
-                               materialize(dims.groupings, "groupings"),
-                               materialize(dims.servers, "servers"), dims.statuses)
+    dims = wide.WideDimensions.from_source(spark, source_dir).staged()
     state = VersionedTable(spark, f"{work_dir}/subscription", schemas.WIDE_SUBSCRIPTION)
     query = (clients.writeStream.foreachBatch(WideBatchWriter(dims, state, as_of))
              .option("checkpointLocation", f"{work_dir}/checkpoint")
