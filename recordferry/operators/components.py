@@ -5,9 +5,12 @@ closure. Labels start as each node's own value and propagate as minima:
 every key takes the smallest label of its nodes, every node the smallest
 label of its keys. Each round is two grouped minima (partially aggregated
 before the shuffle, so a key shared by very many nodes is no hot group) and
-two joins; rounds repeat until no label changes, which takes about as many
-rounds as the longest shortest path. Labels are staged every round so the
-lineage stays short.
+two joins. A label is itself a node of the same component, so every round
+ends with pointer jumping: a node also takes the label of its label. That
+shortens label chains geometrically, so a long path of shared keys converges
+in a number of rounds logarithmic in its length rather than linear. Rounds
+repeat until no label changes. Labels are staged every round so the lineage
+stays short.
 """
 
 from __future__ import annotations
@@ -20,6 +23,13 @@ from recordferry.session import materialize
 MAX_ROUNDS = 200
 
 
+def _jump(labels: DataFrame, node: str) -> DataFrame:
+    """Each node's label replaced by the smaller of it and its label's label."""
+    of_label = labels.select(F.col(node).alias("_label"), F.col("component").alias("_next"))
+    return (labels.join(of_label, labels["component"] == of_label["_label"], "left")
+            .select(node, F.least("component", F.coalesce("_next", "component")).alias("component")))
+
+
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(node, component)`` for every node of ``edges``; the component is
@@ -30,9 +40,9 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     for _ in range(max_rounds):
         key_labels = (e.join(labels, node).groupBy(key)
                       .agg(F.min("component").alias("_key_component")))
-        proposed = (e.join(key_labels, key).groupBy(node)
-                    .agg(F.min("_key_component").alias("component")))
-        updated = materialize(proposed, "labels")
+        proposed = materialize(e.join(key_labels, key).groupBy(node)
+                               .agg(F.min("_key_component").alias("component")), "labels")
+        updated = materialize(_jump(proposed, node), "labels")
         changed = (updated.join(labels.withColumnRenamed("component", "_old"), node)
                    .where(F.col("component") != F.col("_old")).limit(1).count())
         labels = updated

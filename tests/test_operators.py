@@ -115,6 +115,17 @@ def test_components_match_union_find(spark):
     assert got == _union_find(edges)
 
 
+def test_components_long_chain_converges_in_few_rounds(spark):
+    # a path of 400 nodes whose smallest node is at one end: plain label
+    # propagation would need about 400 rounds
+    nodes = [f"p{i:04d}" for i in range(400)]
+    edges = [(nodes[i], f"link{i}") for i in range(399)] + [
+        (nodes[i + 1], f"link{i}") for i in range(399)]
+    df = spark.createDataFrame(edges, "node string, key string")
+    got = dict(connected_components(df, max_rounds=40).collect())
+    assert got == _union_find(edges)
+
+
 def _like_to_regex(pattern):
     out, i = [], 0
     while i < len(pattern):
