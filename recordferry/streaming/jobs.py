@@ -131,16 +131,19 @@ def run_normalized_stream(spark: SparkSession, source_dir: str, work_dir: str,
 class WideBatchWriter:
     """``foreachBatch`` handler of the streaming wide migration."""
 
-    def __init__(self, dims: wide.WideDimensions, state: VersionedTable, as_of: dt.datetime):
+    def __init__(self, dims: wide.WideDimensions, state: VersionedTable, as_of: dt.datetime,
+                 compact_every: int = 8):
         self.dims = dims
         self.state = state
         self.as_of = as_of
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch, "stream-batch")
-        previous = self.state.read(batch_id - 1) if batch_id > 0 else self.state.read(-1)
-        self.state.commit(wide.upsert_subscriptions(previous, batch, self.dims, self.as_of),
-                          batch_id)
+        # the batch id is the state version: a replayed batch is already
+        # committed and writes nothing; each batch writes only its own rows
+        latest = wide.latest_subscription_rows(batch, self.dims, self.as_of)
+        if self.state.upsert(latest, batch_id) and (batch_id + 1) % self.compact_every == 0:
+            self.state.compact(batch_id)
 
 
 def run_wide_stream(spark: SparkSession, source_dir: str, work_dir: str,
@@ -149,7 +152,7 @@ def run_wide_stream(spark: SparkSession, source_dir: str, work_dir: str,
     """Run the streaming wide migration; return the final subscription state."""
     clients = clients if clients is not None else client_stream(spark, source_dir)
     dims = wide.WideDimensions.from_source(spark, source_dir).staged()
-    state = VersionedTable(spark, f"{work_dir}/subscription", schemas.WIDE_SUBSCRIPTION)
+    state = VersionedTable(spark, f"{work_dir}/subscription", schemas.WIDE_SUBSCRIPTION, ["id"])
     query = (clients.writeStream.foreachBatch(WideBatchWriter(dims, state, as_of))
              .option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True).start())

@@ -51,11 +51,27 @@ def test_jdbc_reader_splits_on_a_numeric_column(spark, small_dir):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, servers.collect()))
 
 
-def test_versioned_table_reads_latest_commit(spark, workdir):
-    table = sinks.VersionedTable(spark, f"{workdir}/state", schemas.WIDE_GROUPING)
+def test_versioned_table_upserts_deltas_and_compacts(spark, workdir):
+    table = sinks.VersionedTable(spark, f"{workdir}/state", schemas.WIDE_GROUPING, ["id"])
     assert table.read().count() == 0 and table.current_version() is None
-    table.commit(spark.createDataFrame([(1, "UNKNOWN")], schemas.WIDE_GROUPING), 0)
-    table.commit(spark.createDataFrame([(1, "UNKNOWN"), (2, "Retail")], schemas.WIDE_GROUPING), 1)
-    assert table.current_version() == 1
-    assert sorted(map(tuple, table.read().collect())) == [(1, "UNKNOWN"), (2, "Retail")]
-    assert table.read(0).count() == 1
+
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), schemas.WIDE_GROUPING)
+
+    assert table.upsert(rows((1, "UNKNOWN"), (2, "Retail")), 0)
+    assert table.upsert(rows((2, "Corporate"), (3, None)), 1)
+    # a replayed version writes nothing and changes nothing
+    assert not table.upsert(rows((2, "replayed")), 1)
+    assert table.current_version() == 1 and table.deltas_since_base() == 2
+    latest = [(1, "UNKNOWN"), (2, "Corporate"), (3, None)]
+    assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(latest, key=repr)
+    assert sorted(map(tuple, table.read(0).collect())) == [(1, "UNKNOWN"), (2, "Retail")]
+
+    table.compact()
+    assert table.deltas_since_base() == 0
+    assert table.upsert(rows((1, "Residential")), 2)
+    after = [(1, "Residential"), (2, "Corporate"), (3, None)]
+    assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(after, key=repr)
+    # versions before the base still read from their deltas
+    assert sorted(map(tuple, table.read(0).collect())) == [(1, "UNKNOWN"), (2, "Retail")]
+    assert sorted(map(tuple, table.read(1).collect()), key=repr) == sorted(latest, key=repr)
