@@ -16,6 +16,7 @@ dimensions and projected into the four target tables.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -205,17 +206,22 @@ def normalized_first_load_subscriptions(spark: SparkSession, source_dir: str) ->
     return subs
 
 
-def normalized_two_batches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows inserted by two runs: even scan positions first, then odd ones
-    against the state the first run left."""
-    clients = read_clients(spark, source_dir)
-    existing = _existing_subscriptions(spark, source_dir)
-    dims = Dimensions.from_source(spark, source_dir)
-    first, _ = new_subscriptions(clients.where(F.col("src_ord") % 2 == 0), existing, dims)
-    first = materialize(first)
-    state = existing.select("id").unionByName(first.select("id"))
-    second, _ = new_subscriptions(clients.where(F.col("src_ord") % 2 == 1), state, dims)
-    return first.unionByName(second)
+def subscriptions_of_runs(batches: Sequence[DataFrame], existing: DataFrame | None,
+                          dims: Dimensions) -> DataFrame:
+    """Rows inserted by successive normalized runs, one run per batch of
+    client records, each against the stored table plus every row the earlier
+    runs inserted. A run's rows are staged before the next run reads them, as
+    its writes would be."""
+    inserted: list[DataFrame] = []
+    stored = None if existing is None else existing.select("id")
+    for i, batch in enumerate(batches):
+        subs, _ = new_subscriptions(batch, stored, dims)
+        if i < len(batches) - 1:
+            subs = materialize(subs, "run")
+            ids = subs.select("id")
+            stored = ids if stored is None else stored.unionByName(ids)
+        inserted.append(subs)
+    return functools.reduce(DataFrame.unionByName, inserted)
 
 
 def _children(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -61,13 +61,6 @@ NORMALIZED_SUBSCRIPTIONS_ALLOWED_SERVERS_SQL = normalized_subscriptions(
 
 NORMALIZED_FIRST_LOAD_SUBSCRIPTIONS_SQL = normalized_subscriptions(first_records(existing=None))
 
-# Run 1 takes even scan positions; run 2 the odd ones, for accounts run 1 did not insert.
-NORMALIZED_TWO_BATCHES_SQL = normalized_subscriptions(f"""
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY AccountNumber ORDER BY src_ord % 2, src_ord) AS k
-    FROM client WHERE AccountNumber IS NOT NULL)
-  WHERE k = 1 AND AccountNumber NOT IN (SELECT id FROM subscription WHERE id IS NOT NULL)""")
-
 _NEW = first_records()
 
 NORMALIZED_SUBSCRIBER_DETAILS_SQL = f"""

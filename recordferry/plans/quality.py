@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from recordferry.functions import contacts, parsing, validation
 from recordferry.operators.components import connected_components
 from recordferry.operators.dedup import keep_first
+from recordferry.operators.joins import broadcast_if_small
 from recordferry.operators.lookups import lookup_id
 from recordferry.plans.normalized import PLACEHOLDER_ACCOUNT, STATUS_DEFAULT
 from recordferry.sources.schemas import CLIENT_COLUMNS
@@ -99,8 +100,8 @@ def unmatched_dimension_values(spark: SparkSession, source_dir: str) -> DataFram
     for dim in ["subscription_mode", "disconnection_mode", "connection_type"]:
         names = names.unionByName(read_table(spark, source_dir, dim).select(
             F.lit(dim).alias("dimension"), F.col("name").alias("value")))
-    # code tables are small: broadcast the anti-join side
-    return counts.join(F.broadcast(names.distinct()), ["dimension", "value"], "left_anti")
+    # code tables are small; the anti-join side is broadcast once its size is checked
+    return counts.join(broadcast_if_small(names.distinct()), ["dimension", "value"], "left_anti")
 
 
 def unmatched_server_locations(spark: SparkSession, source_dir: str) -> DataFrame:

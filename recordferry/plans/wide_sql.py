@@ -27,7 +27,7 @@ SELECT c.src_ord, coalesce((SELECT min(g.id) FROM g WHERE g.name = c.Grouping),
 FROM client c"""
 
 
-def _wide_rows(records: str) -> str:
+def wide_rows_sql(records: str) -> str:
     entry = f"coalesce(CAST({mdy_date('r.DateEntry')} AS TIMESTAMP), TIMESTAMP '2023-06-30 00:00:00')"
     return f"""
 WITH plans AS ({WIDE_PLANS}), srv AS ({WIDE_SERVERS}), grp AS ({WIDE_GROUPINGS}),
@@ -52,13 +52,6 @@ def _last(where: str) -> str:
   WHERE k = 1"""
 
 
-WIDE_UPSERT_SUBSCRIPTIONS_SQL = _wide_rows(_last("TRUE"))
-
-# An account's odd record replaces its even one; accounts with only even records keep them.
-WIDE_UPSERT_TWO_BATCHES_SQL = _wide_rows("""
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY AccountNumber
-                                              ORDER BY src_ord % 2 DESC, src_ord DESC) AS k
-                 FROM client WHERE AccountNumber IS NOT NULL)
-  WHERE k = 1""")
+WIDE_UPSERT_SUBSCRIPTIONS_SQL = wide_rows_sql(_last("TRUE"))
 
 STREAM_WIDE_UPSERT_SQL = WIDE_UPSERT_SUBSCRIPTIONS_SQL

@@ -135,3 +135,26 @@ def test_provisioning_creates_missing_users_once(spark, source, workdir):
     assert {r["role_id"] for r in roles.collect()} == {3}
     second = jobs.provision_users(spark, target)
     assert all(n == 0 for n in second.written.values())
+
+
+def _batches(spark, source, *groups):
+    clients = normalized.read_clients(spark, source)
+    return [clients.where(clients["src_ord"].isin(*g)) for g in groups]
+
+
+def test_successive_normalized_runs_insert_each_account_once(spark, source):
+    dims = normalized.Dimensions.from_source(spark, source)
+    in_order = normalized.subscriptions_of_runs(_batches(spark, source, [1, 2], [3, 4]), None, dims)
+    assert _rows(in_order, "id", "src_ord") == [("A1", 1), ("A2", 2), ("A3", 4)]
+    # a later run never re-inserts an account an earlier run inserted
+    reversed_runs = normalized.subscriptions_of_runs(
+        _batches(spark, source, [3, 4], [1, 2]), None, dims)
+    assert _rows(reversed_runs, "id", "src_ord") == [("A1", 3), ("A2", 2), ("A3", 4)]
+
+
+def test_wide_batches_replace_updated_accounts_wholly(spark, source):
+    dims = wide.WideDimensions.from_source(spark, source).staged()
+    state = wide.upsert_in_batches(_batches(spark, source, [3, 4], [1, 2]), dims)
+    # A1's record of the second batch replaces its later-numbered one of the first
+    assert _rows(state, "id", "src_ord", "name", "server_id") == [
+        ("A1", 1, "Ana Peña", 2), ("A2", 2, "BEN PEÑA", 3), ("A3", 4, "Cy Lim", 1)]

@@ -44,7 +44,6 @@ QUERIES = {
     "normalized_subscriptions": normalized.normalized_subscriptions,
     "normalized_subscriptions_allowed_servers": normalized.normalized_subscriptions_allowed_servers,
     "normalized_first_load_subscriptions": normalized.normalized_first_load_subscriptions,
-    "normalized_two_batches": normalized.normalized_two_batches,
     "normalized_subscriber_details": normalized.normalized_subscriber_details,
     "normalized_subscription_profiles": normalized.normalized_subscription_profiles,
     "normalized_subscription_installations": normalized.normalized_subscription_installations,
@@ -59,7 +58,6 @@ QUERIES = {
     "wide_load_groupings": wide.wide_load_groupings,
     "wide_load_servers": wide.wide_load_servers,
     "wide_upsert_subscriptions": wide.wide_upsert_subscriptions,
-    "wide_upsert_two_batches": wide.wide_upsert_two_batches,
     "plan_pattern_lookup": lookups_report.plan_pattern_lookup,
     "profile_match_counts": lookups_report.profile_match_counts,
     "unmatched_profiles": lookups_report.unmatched_profiles,
