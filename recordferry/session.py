@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
+import functools
 import tempfile
 import uuid
 
@@ -52,9 +55,54 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Folders made by ``new_workspace`` inside the innermost open staging scope.
+_SCOPE: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar(
+    "recordferry_staging_scope", default=None)
+
+
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the checkpoint folder."""
-    return f"{checkpoint_root(spark)}/recordferry/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/recordferry/{name}-{uuid.uuid4().hex}"
+    made = _SCOPE.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+def _delete_folder(spark: SparkSession, path: str) -> None:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
+@contextlib.contextmanager
+def staging_scope(spark: SparkSession):
+    """Delete, when the block ends, every staging folder made inside it.
+
+    For write jobs: their results are in the target once they return, so the
+    staged copies they made are no longer read. Only folders made by
+    ``new_workspace`` within the block are removed -- never a path passed in.
+    A DataFrame that reads a staged folder must not outlive the block.
+    """
+    made: list[str] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for path in made:
+            _delete_folder(spark, path)
+
+
+def releases_staging(job):
+    """Run ``job`` in a staging scope; the session is its first argument, or
+    the session of its first DataFrame argument (a ``foreachBatch`` handler)."""
+    @functools.wraps(job)
+    def run(*args, **kwargs):
+        spark = next(a if isinstance(a, SparkSession) else a.sparkSession
+                     for a in args if isinstance(a, (SparkSession, DataFrame)))
+        with staging_scope(spark):
+            return job(*args, **kwargs)
+    return run
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordferry.plans import audit, normalized, wide
 from recordferry.plans.cleaning import DEFAULT_AS_OF
-from recordferry.session import materialize, new_workspace
+from recordferry.session import materialize, new_workspace, releases_staging
 from recordferry.sources import schemas
 from recordferry.sources.sinks import VersionedTable, append_rows, write_table
 from recordferry.sources.tables import read_table, read_target, table_path
@@ -88,6 +88,7 @@ class NormalizedBatchWriter:
     def _ledger(self) -> DataFrame:
         return read_target(self.spark, self.ledger_dir, LEDGER_SCHEMA)
 
+    @releases_staging
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch, "stream-batch")
         write_table(normalized.import_log(batch),
@@ -138,6 +139,7 @@ class WideBatchWriter:
         self.as_of = as_of
         self.compact_every = compact_every
 
+    @releases_staging
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # the batch id is the state version: a replayed batch is already
         # committed and writes nothing; each batch writes only its own rows

@@ -75,3 +75,30 @@ def test_versioned_table_upserts_deltas_and_compacts(spark, workdir):
     # versions before the base still read from their deltas
     assert sorted(map(tuple, table.read(0).collect())) == [(1, "UNKNOWN"), (2, "Retail")]
     assert sorted(map(tuple, table.read(1).collect()), key=repr) == sorted(latest, key=repr)
+
+
+def test_staging_scope_removes_only_what_it_made(spark, workdir):
+    import os
+
+    import pytest
+
+    from recordferry.session import materialize, new_workspace, staging_scope
+
+    def local(path):
+        return path.removeprefix("file:")
+
+    outside = materialize(spark.range(3), "kept")
+    outside_path = local(outside.inputFiles()[0])
+    with staging_scope(spark):
+        inside = materialize(spark.range(5), "dropped")
+        assert inside.count() == 5
+        inside_path = local(inside.inputFiles()[0])
+        made = new_workspace(spark, "scratch")
+    assert not os.path.exists(inside_path) and not os.path.exists(local(made))
+    assert os.path.exists(outside_path) and outside.count() == 3
+
+    with pytest.raises(RuntimeError):
+        with staging_scope(spark):
+            failed = local(materialize(spark.range(2), "failed").inputFiles()[0])
+            raise RuntimeError("job failed")
+    assert not os.path.exists(failed)
