@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordferry.functions.patterns import ilike_matches, is_usable_pattern
-from recordferry.operators.joins import is_small
+from recordferry.operators.joins import broadcast_if_small, is_small
 from recordferry.session import materialize
 
 
@@ -59,15 +59,16 @@ def pattern_matches(patterns: DataFrame, pattern: str, dim: DataFrame, dim_name:
     """
     usable = patterns.where(is_usable_pattern(F.col(pattern)))
     literal = ~F.col(pattern).rlike(_PATTERN_SYNTAX)
-    # Catalyst broadcasts the side it estimates below the broadcast threshold:
-    # the dimension is computed from a small catalog table.
     names = (dim.where(F.col(dim_name).isNotNull())
              .select(F.col(dim_name).alias("_dim_name"), F.col(dim_id).alias("_dim_id")))
     exact = (usable.where(literal).withColumn("_folded", F.lower(F.col(pattern)))
              .join(names.withColumn("_folded", F.lower("_dim_name")), "_folded", "inner")
              .drop("_folded"))
+    # the wildcard patterns stream; the catalog names are broadcast once
+    # their count is checked, so the nested loop never becomes a cartesian
+    # product of two shuffled sides
     wild = usable.where(~literal).join(
-        names, ilike_matches(F.col("_dim_name"), F.col(pattern)), "inner")
+        broadcast_if_small(names), ilike_matches(F.col("_dim_name"), F.col(pattern)), "inner")
     return exact.unionByName(wild)
 
 
