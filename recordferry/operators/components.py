@@ -10,7 +10,8 @@ ends with pointer jumping: a node also takes the label of its label. That
 shortens label chains geometrically, so a long path of shared keys converges
 in a number of rounds logarithmic in its length rather than linear. Rounds
 repeat until no label changes. Labels are staged every round so the lineage
-stays short.
+stays short, and a round's staged tables are deleted once the next round's
+are written, so staging holds at most two rounds at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordferry.session import materialize
+from recordferry.session import materialize, release_folders, tracked_staging
 
 MAX_ROUNDS = 200
 
@@ -34,17 +35,23 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(node, component)`` for every node of ``edges``; the component is
     the smallest node value reachable through shared keys."""
+    spark = edges.sparkSession
     e = materialize(edges.select(node, key).where(F.col(node).isNotNull() & F.col(key).isNotNull())
                     .distinct(), "edges")
-    labels = materialize(e.groupBy(node).agg(F.min(F.col(node)).alias("component")), "labels")
+    with tracked_staging() as previous:
+        labels = materialize(e.groupBy(node).agg(F.min(F.col(node)).alias("component")), "labels")
     for _ in range(max_rounds):
-        key_labels = (e.join(labels, node).groupBy(key)
-                      .agg(F.min("component").alias("_key_component")))
-        proposed = materialize(e.join(key_labels, key).groupBy(node)
-                               .agg(F.min("_key_component").alias("component")), "labels")
-        updated = materialize(_jump(proposed, node), "labels")
-        changed = (updated.join(labels.withColumnRenamed("component", "_old"), node)
-                   .where(F.col("component") != F.col("_old")).limit(1).count())
+        with tracked_staging() as current:
+            key_labels = (e.join(labels, node).groupBy(key)
+                          .agg(F.min("component").alias("_key_component")))
+            proposed = materialize(e.join(key_labels, key).groupBy(node)
+                                   .agg(F.min("_key_component").alias("component")), "labels")
+            updated = materialize(_jump(proposed, node), "labels")
+            changed = (updated.join(labels.withColumnRenamed("component", "_old"), node)
+                       .where(F.col("component") != F.col("_old")).limit(1).count())
+        # the previous round's labels are read by nothing from here on
+        release_folders(spark, previous)
+        previous = current
         labels = updated
         if changed == 0:
             return labels

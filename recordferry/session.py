@@ -93,6 +93,33 @@ def staging_scope(spark: SparkSession):
             _delete_folder(spark, path)
 
 
+@contextlib.contextmanager
+def tracked_staging():
+    """Collect into the yielded list the staging folders made inside the
+    block, for a caller that releases them itself with ``release_folders``
+    once nothing reads them (the rounds of an iterative job). Folders it does
+    not release belong to the enclosing staging scope, if one is open."""
+    made: list[str] = []
+    outer = _SCOPE.get()
+    token = _SCOPE.set(made)
+    try:
+        yield made
+    finally:
+        _SCOPE.reset(token)
+        if outer is not None:
+            outer.extend(made)
+
+
+def release_folders(spark: SparkSession, paths: list[str]) -> None:
+    """Delete staging folders this run made and no longer reads."""
+    outer = _SCOPE.get()
+    for path in list(paths):
+        _delete_folder(spark, path)
+        if outer is not None and path in outer:
+            outer.remove(path)
+    paths.clear()
+
+
 def releases_staging(job):
     """Run ``job`` in a staging scope; the session is its first argument, or
     the session of its first DataFrame argument (a ``foreachBatch`` handler)."""

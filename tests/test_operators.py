@@ -184,3 +184,20 @@ def test_scans_prune_columns_and_push_filters(spark, small_dir, capsys):
     plan = capsys.readouterr().out
     assert "PushedFilters: [In(ServerLocation" in plan
     assert "ReadSchema: struct<src_ord:bigint,ServerLocation:string,AccountNumber:string>" in plan
+
+
+def test_components_keep_only_the_last_rounds_staging(spark):
+    import glob
+
+    from recordferry.operators.components import connected_components
+    from recordferry.session import checkpoint_root
+
+    def label_folders():
+        return set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/recordferry/labels-*"))
+
+    # a path a-b-c-... of 40 nodes needs several rounds to converge
+    chain = [(f"n{i:02d}", f"k{i}") for i in range(40)] + [(f"n{i + 1:02d}", f"k{i}") for i in range(39)]
+    before = label_folders()
+    labels = connected_components(spark.createDataFrame(chain, "node string, key string"))
+    assert {r["component"] for r in labels.collect()} == {"n00"}
+    assert len(label_folders() - before) <= 2
