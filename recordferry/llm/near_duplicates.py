@@ -8,11 +8,6 @@ change a register. Two documents then agree on a register with their
 probability Jaccard similarity. Registers are cut into bands; documents that
 share a band are candidates, verified on their texts by the Jaccard similarity
 of their distinct shingles.
-
-Classes need connections, not all pairs: in every band group each document is
-first compared with the group's smallest one only. Documents that this leaves
-in different classes are then compared across classes, so no link between two
-classes is missed while a group of thousands of copies stays cheap.
 """
 
 from __future__ import annotations
@@ -25,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordferry.llm.linking import linked_classes
 from recordferry.llm.words import constants, mix, normal_words, shingles, word_runs
-from recordferry.operators.components import connected_components
 from recordferry.session import materialize
 
 SHINGLE_WORDS = 5
@@ -116,12 +111,6 @@ def _verify(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
         lambda it: _similar(it, least), "a long, b long")
 
 
-def _classes(links: DataFrame) -> DataFrame:
-    """``(node, component)`` of the links ``(a, b)``; b is the shared key."""
-    return connected_components(links.select(F.col("a").alias("node"), F.col("b").alias("key"))
-                                .union(links.select("b", "b")))
-
-
 def _differing(a: str, b: str):
     """How many registers of two packed signatures differ, by their nibbles."""
     def one(k: int):
@@ -152,37 +141,13 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     sketches = materialize(texts.join(nodes.select("node"), "node", "left_semi").select("node", "words")
                            .mapInArrow(_sketches, "node long, bands array<long>, signature array<long>"), "sketches")
 
-    banded = sketches.select("node", F.explode("bands").alias("band"))
-    groups = banded.groupBy("band").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = materialize(banded.join(groups.drop("n"), "band"), "bands")
-    near = materialize(_verify(shared.where("node > first").select(F.col("node").alias("a"), F.col("first").alias("b"))
-                               .distinct(), texts, similarity), "links")
-    first = _classes(near)
-
-    # bands whose documents ended in several classes: compare those outside
-    # the class of the band's smallest document with all others
-    placed = shared.join(first, "node", "left").withColumn("class", F.coalesce("component", "node")).drop("component")
-    mixed = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"),
-                                       F.min(F.struct("node", "class"))["class"].alias("main")).where("low < high")
-    open_bands = materialize(placed.drop("first").join(mixed.select("band", "main"), "band")
-                             .join(sketches.select(
-                                 "node", "bands", *(F.col("signature")[k].alias(f"s{k}") for k in range(_NIBBLES))), "node"), "open")
     # at the wanted similarity this share of the nibbles differs; 3.5 standard
     # deviations above it nearly no similar pair is left
     share = (1 - similarity) * 15 / 16
     most = REGISTERS * share + 3.5 * (REGISTERS * share * (1 - share)) ** 0.5
-    a, b = open_bands.where("class != main").alias("a"), open_bands.alias("b")
-    across = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.class") != F.col("b.class"))
-                     & ((F.col("b.class") == F.col("b.main")) | (F.col("a.node") > F.col("b.node")))
-                     & (_differing("a", "b") <= most)
-                     # each pair once: in the smallest band that both are in
-                     & (F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.band")))
-              .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
-    ordered = across.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    # pairs with the band's smallest document were verified above
-    new = ordered.join(shared.select(F.col("node").alias("a"), F.col("first").alias("b")).distinct(), ["a", "b"], "left_anti")
-    links = materialize(_verify(new, texts, similarity), "links")
-    final = _classes(near.union(links)) if links.limit(1).count() else first
+    packed = sketches.select("node", F.col("bands").alias("groups"),
+                             *(F.col("signature")[k].alias(f"s{k}") for k in range(_NIBBLES)))
+    final = linked_classes(packed, lambda pairs: _verify(pairs, texts, similarity), _differing("a", "b") <= most)
 
     named = nodes.join(final, "node", "left").select("key", F.coalesce("component", "node").alias("class_id"))
     sizes = (members.join(named, "key").groupBy("class_id").agg(F.count(F.lit(1)).alias("copies")))

@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 BUCKETS = 512
 
 
-def number_within(df: DataFrame, group: str, key: str, out: str, buckets: int = BUCKETS) -> DataFrame:
+def number_within(df: DataFrame, group: str, keys: list[str], out: str, buckets: int = BUCKETS) -> DataFrame:
     """``df`` plus ``out``: 0, 1, 2, ... within each ``group``.
 
-    Rows are spread over ``buckets`` by the hash of ``key``, so a group that
+    Rows are spread over ``buckets`` by the hash of ``keys``, so a group that
     holds a third of all rows is numbered by many tasks. A count per (group,
     bucket) gives each bucket its offset; those counts are at most ``buckets``
     rows per group, so ``group`` must have a bounded number of values.
-    Order within a group: bucket, then ``key``; ties are broken arbitrarily,
-    so ``key`` should be unique if numbers must repeat from run to run.
+    Order within a group: bucket, then ``keys``. Rows with equal keys are
+    numbered in any order, so keys should tell different rows apart.
     """
-    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
     counts = bucketed.groupBy(F.col(group).alias("_group"), F.col("_bucket").alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_group").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_group", "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(group, "_bucket").orderBy(key)
+    within = Window.partitionBy(group, "_bucket").orderBy(*keys)
     return (bucketed.withColumn("_row", F.row_number().over(within))
             .join(F.broadcast(offsets), F.col(group).eqNullSafe(F.col("_group")) & (F.col("_bucket") == F.col("_b")))
             .withColumn(out, (F.col("_offset") + F.col("_row") - 1).cast("long"))
