@@ -59,7 +59,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The letter runs of all texts, counted where the text has a label."""
     for batch in batches:
         toxic = batch.column(1).fill_null(-1).to_numpy()
-        for first, data, offsets in byte_runs(batch.column(0), 4 << 20):
+        for first, data, offsets in byte_runs(batch.column(0)):
             grams, bounds = _grams(data, offsets)
             label = np.repeat(toxic[first:first + len(offsets) - 1], np.diff(bounds))
             # the label in the low bits, so one sort both groups and counts
@@ -170,11 +170,10 @@ def score(docs: DataFrame, model: ClassModels) -> DataFrame:
     empty texts have margin 0."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def toxicity(letters: pd.Series) -> pd.Series:
-        return pd.Series(sent.value.probabilities(_margins(pa.array(letters, type=pa.string()), sent.value)))
+    def toxicity(letters: pa.Array) -> pa.Array:
+        return pa.array(sent.value.probabilities(_margins(letters, sent.value)))
 
-    return docs.withColumn("toxicity", toxicity(_letters("text")))
+    return docs.withColumn("toxicity", F.arrow_udf(toxicity, "double")(_letters("text")))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
