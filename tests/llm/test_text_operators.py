@@ -104,8 +104,8 @@ def test_near_duplicate_classes_equal_brute_force(spark):
 
 
 def test_repeated_lines_keep_their_first_occurrence(spark):
-    line, other = " ".join(prose(20, 60)), " ".join(prose(21, 60))
-    nearly = line.replace(line.split()[30], line.split()[30] + "s", 1)
+    line, other = " ".join(f"w{i}" for i in range(400)), " ".join(prose(21, 60))
+    nearly = line.replace("w200", "another")
     docs = documents(spark, [
         (3, f"{line}\n{other}"), (1, f"Intro\n{line.upper()}!\nIntro"), (2, other), (4, None), (5, ""),
         (6, f"{nearly}\nIntro"), (7, line), (7, "same id, other text, all of it new"),
@@ -132,7 +132,7 @@ def test_toxicity_on_unseen_documents(spark):
             words[rng.randrange(60)] = "zwurk" + rng.choice(["", "er", "ing"])
         rows.append((i, " ".join(words)))
         labels.append((i, toxic))
-    rows += [(1000, None), (1001, ""), (1002, "zwurking " * 20000)]
+    rows += [(1000, None), (1001, ""), (1002, " ".join(["zwurking", *prose(8, 14)] * 3000))]
     docs = documents(spark, rows)
     known = spark.createDataFrame(labels + [(5, None), (None, 1)], "doc_id long, toxic int")
     model = toxicity.train(docs, known.where("doc_id < 400 OR doc_id IS NULL"))
