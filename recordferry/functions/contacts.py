@@ -30,13 +30,6 @@ def _storable(part: Column) -> Column:
     return F.length(part).between(MIN_CONTACT_LENGTH, MAX_CONTACT_LENGTH)
 
 
-def contact_parts(c: Column | str) -> Column:
-    """``struct<first, second, count>`` of a contact cell's first two parts."""
-    parts = split_contacts(c)
-    return F.struct(F.get(parts, 0).alias("first"), F.get(parts, 1).alias("second"),
-                    F.size(parts).alias("count"))
-
-
 def clean_mobile(c: Column | str) -> Column:
     """The stored mobile: the first part when storable, else NULL."""
     first = F.get(split_contacts(c), 0)

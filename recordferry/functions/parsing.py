@@ -41,11 +41,6 @@ def parse_unit(c: Column | str) -> Column:
     return F.coalesce(F.regexp_extract(_col(c), QUANTITY_PATTERN, 2), F.lit(""))
 
 
-def parse_quantity(c: Column | str) -> Column:
-    """``struct<speed int, unit string>`` of a speed text."""
-    return F.struct(parse_speed(c).alias("speed"), parse_unit(c).alias("unit"))
-
-
 def integer_text_value(c: Column | str) -> Column:
     """The long value of an integer text, NULL when the text is not one."""
     c = _col(c)
@@ -63,10 +58,6 @@ def to_minor_units(c: Column | str) -> Column:
     return F.try_multiply(integer_text_value(c), F.lit(100).cast("long"))
 
 
-def is_integer_text(c: Column | str) -> Column:
-    return F.coalesce(integer_text_value(c).isNotNull(), F.lit(False))
-
-
 def plan_description(name: Column | str, speed: Column | str, unit: Column | str) -> Column:
     """``name speed unit`` joined by single spaces; NULL name gives NULL."""
     return F.concat(_col(name), F.lit(" "), _col(speed).cast("string"), F.lit(" "), _col(unit))
@@ -97,6 +88,12 @@ def parse_iso_date(c: Column | str) -> Column:
     return F.when(c.rlike(ISO_DATE_PATTERN), _ymd_timestamp(*parts))
 
 
+def wall_clock(time: dt.datetime) -> Column:
+    """A constant timestamp without zone. It is written as text, since a
+    datetime literal would shift between the driver's and the session's zone."""
+    return F.lit(time.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def parse_entry_date(c: Column | str, fallback: dt.datetime | Column | None = None) -> Column:
     """Entry timestamp by the month/day/year rule, else ``fallback``.
 
@@ -107,7 +104,7 @@ def parse_entry_date(c: Column | str, fallback: dt.datetime | Column | None = No
     if fallback is None:
         return parsed
     if not isinstance(fallback, Column):
-        fallback = F.lit(fallback).cast("timestamp_ntz")
+        fallback = wall_clock(fallback)
     return F.coalesce(parsed, fallback)
 
 

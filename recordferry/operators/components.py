@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from recordferry.session import materialize, release_folders, tracked_staging
 
-MAX_ROUNDS = 200
-
 
 def _jump(labels: DataFrame, node: str) -> DataFrame:
     """Each node's label replaced by the smaller of it and its label's label."""
@@ -31,8 +29,7 @@ def _jump(labels: DataFrame, node: str) -> DataFrame:
             .select(node, F.least("component", F.coalesce("_next", "component")).alias("component")))
 
 
-def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """``(node, component)`` for every node of ``edges``; the component is
     the smallest node value reachable through shared keys."""
     spark = edges.sparkSession
@@ -40,7 +37,7 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
                     .distinct(), "edges")
     with tracked_staging() as previous:
         labels = materialize(e.groupBy(node).agg(F.min(F.col(node)).alias("component")), "labels")
-    for _ in range(max_rounds):
+    while True:
         with tracked_staging() as current:
             key_labels = (e.join(labels, node).groupBy(key)
                           .agg(F.min("component").alias("_key_component")))
@@ -55,4 +52,3 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
         labels = updated
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

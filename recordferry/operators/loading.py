@@ -1,7 +1,8 @@
 """Idempotent loads into keyed target tables.
 
 * ``insert_if_absent`` -- load rows whose natural key is not yet present;
-  within a batch the first row of a key wins; NULL keys never match.
+  within a batch the first row of a key wins; NULL keys never match, but a
+  rerun does not add their rows again.
 * ``insert_new`` -- the same for a required key: the rows actually inserted.
 * ``upsert`` -- the last row of a key replaces the stored row wholly.
 * ``with_unknown_member`` -- a seeded fallback row ahead of the source rows.
@@ -10,6 +11,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,10 +45,17 @@ def insert_if_absent(incoming: DataFrame, keys: Sequence[str], order: str,
 
     Among rows sharing a non-NULL key only the first by ``order`` survives,
     and only if the key is not in ``existing``. Rows with any NULL key column
-    never match anything and are all inserted.
+    match no other row of the batch and are all inserted, unless ``existing``
+    holds an equal row from an earlier run.
     """
     keyed = keep_first(incoming, keys, order, exclude=_present(existing, keys, existing_keys))
     unkeyed = incoming.where(_any_null(keys))
+    if existing is not None:
+        # stored rows keep their id, so the order column takes no part
+        same = [c for c in incoming.columns if c in existing.columns and c != order]
+        stored = existing.select([F.col(c).alias(f"_stored_{c}") for c in same]).distinct()
+        equal = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_stored_{c}")) for c in same))
+        unkeyed = unkeyed.join(stored, equal, "left_anti")
     return keyed.unionByName(unkeyed)
 
 

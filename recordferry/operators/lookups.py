@@ -97,12 +97,3 @@ def lookup_id_like(df: DataFrame, pattern: str, dim: DataFrame, dim_name: str, d
     joined = df.join(index, df[pattern] == F.col(f"_{out}_pattern"), "left")
     return joined.select(*df.columns,
                          F.coalesce(F.col(f"_{out}_id"), F.lit(default)).cast("long").alias(out))
-
-
-def resolve(df: DataFrame, *lookups) -> DataFrame:
-    """Apply several lookups in turn; each is ``(fn, kwargs)``."""
-    for fn, kwargs in lookups:
-        df = fn(df, **kwargs)
-    return df
-
-

@@ -1,12 +1,13 @@
 """Consecutive ids in a total order, computed without a single-task window.
 
 ``row_number()`` over an unpartitioned window moves every row through one
-task. Instead the rows are range-partitioned on the order column and sorted
-within each partition; each row's position inside its partition comes from
-``monotonically_increasing_id`` (partition index in the high bits, position
-in the low 33 bits). Per-partition counts -- one row per partition, a bounded
-table -- give each partition its starting offset, which is broadcast back.
-The order column must be unique so that positions do not depend on how rows
+task. Instead the rows are range-partitioned on the order column, sorted
+within each partition and written to a staging table together with their
+partition and position (``monotonically_increasing_id`` holds both). Counts and
+ids are then taken from that one table: range boundaries are sampled anew each
+time a plan runs, so offsets counted in one run would not fit another. The
+counts -- one row per partition, a bounded table -- are broadcast back as
+offsets. The order column must be unique so that ids do not depend on how rows
 land in partitions.
 """
 
@@ -15,34 +16,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_POSITION_MASK = (1 << 33) - 1
+from recordferry.session import materialize
 
-
-# Up to this many rows a single ordered window is cheaper than the
-# distributed path; the row count is checked before it is used.
-SMALL_TABLE_ROWS = 100_000
+_POSITION_BITS = 33
 
 
 def with_sequence(df: DataFrame, order: str, out: str = "seq", start: int = 1,
-                  partitions: int | None = None,
-                  small_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+                  partitions: int | None = None) -> DataFrame:
     """``df`` plus ``out`` = ``start`` + number of rows with a smaller ``order``."""
-    if small_rows and df.limit(small_rows + 1).count() <= small_rows:
-        # proven small: one ordered window over at most small_rows rows
-        rank = F.row_number().over(Window.orderBy(order)) + F.lit(start - 1)
-        return df.select(*df.columns, rank.cast("long").alias(out))
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, F.col(order))
-              .sortWithinPartitions(order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK))))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(n, F.col(order)).sortWithinPartitions(order)
+                         .withColumn("_place", F.monotonically_increasing_id()), "sequence")
+    part = F.shiftright("_place", _POSITION_BITS)
+    counts = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    position = F.col("_place").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     # one row per partition: a bounded side, safe to broadcast
-    joined = ranged.join(F.broadcast(offsets), "_part")
-    seq = F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + F.lit(start)
-    return joined.select(*df.columns, seq.cast("long").alias(out))
+    joined = ranged.join(F.broadcast(offsets), part == F.col("_part"))
+    return joined.select(*df.columns, (F.col("_offset") + position + F.lit(start)).cast("long").alias(out))

@@ -64,7 +64,7 @@ def plan_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
 def entry_dates(clients: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     parsed = parsing.parse_month_day_year("DateEntry")
     return clients.select("src_ord", "DateEntry",
-                          F.coalesce(parsed, F.lit(as_of).cast("timestamp_ntz")).alias("entry_ts"),
+                          F.coalesce(parsed, parsing.wall_clock(as_of)).alias("entry_ts"),
                           parsed.isNotNull().alias("parsed"))
 
 

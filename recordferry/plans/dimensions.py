@@ -24,6 +24,13 @@ def numbered(df: DataFrame, start: int) -> DataFrame:
     return with_sequence(df, "src_ord", "id", start=start)
 
 
+def next_id(existing: DataFrame | None) -> int:
+    """First free id of a wide dimension: above the stored ids, or next to the
+    ``UNKNOWN`` member in an empty table."""
+    top = None if existing is None else existing.agg(F.max("id")).first()[0]
+    return (top or UNKNOWN_ID) + 1
+
+
 def plan_candidates(net_plan: DataFrame, id_start: int = 1) -> DataFrame:
     """Every catalog row with its id, parsed speed and unit, price in
     hundredths (NULL when not integer text) and description."""
@@ -96,8 +103,8 @@ def wide_plan_rejects(candidates: DataFrame) -> DataFrame:
 
 def load_wide_plans(net_plan: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Plans a wide load inserts: ``UNKNOWN`` as id 1, then catalog rows with
-    id = 1 + rank, skipping rows whose key an earlier inserted row holds."""
-    candidates = plan_candidates(net_plan, id_start=UNKNOWN_ID + 1)
+    ids after the stored ones, skipping rows whose key an earlier row holds."""
+    candidates = plan_candidates(net_plan, id_start=next_id(existing))
     rows = (candidates.where(F.col("price").isNotNull())
             .select("id", "name", F.col("name").alias("description"), "speed", "unit",
                     "price", F.col("name").alias("tag"), "tx", "rx"))
@@ -110,14 +117,14 @@ def load_wide_plans(net_plan: DataFrame, existing: DataFrame | None = None) -> D
 
 def load_wide_groupings(groups: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Groups a wide load inserts: ``UNKNOWN`` as id 1, then one per name."""
-    rows = numbered(groups, UNKNOWN_ID + 1).select("id", F.col("Name").alias("name"))
+    rows = numbered(groups, next_id(existing)).select("id", F.col("Name").alias("name"))
     seeded = with_unknown_member(rows, {"name": UNKNOWN}, order="id", unknown_order=UNKNOWN_ID)
     return insert_if_absent(seeded, ["name"], "id", existing)
 
 
 def load_wide_servers(servers: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Servers a wide load inserts: ``UNKNOWN`` as id 1, then one per location."""
-    rows = numbered(servers, UNKNOWN_ID + 1).select(
+    rows = numbered(servers, next_id(existing)).select(
         "id", F.col("Location").alias("location"), F.col("Address").alias("host_addr"),
         F.col("Port").alias("port"), F.col("User").alias("user"),
         F.col("Password").alias("password"))

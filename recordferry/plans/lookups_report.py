@@ -56,4 +56,4 @@ def unmatched_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def client_sequence_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consecutive numbers 1..N of all records in scan order."""
     c = read_clients(spark, source_dir).select("src_ord")
-    return with_sequence(c, "src_ord", "seq", start=1, small_rows=0)
+    return with_sequence(c, "src_ord", "seq", start=1)

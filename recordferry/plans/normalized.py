@@ -41,11 +41,6 @@ EXAMPLE_ALLOWED_SERVERS = ("NORTH HILLCREST", "SOUTH HILLCREST")
 
 PLACEHOLDER_ACCOUNT = "0000000000"
 
-SUBSCRIPTION_COLUMNS = [
-    "id", "src_ord", "status_id", "plan_id", "connection_type_id", "subscription_mode_id",
-    "disconnection_mode_id", "name", "note", "server_name", "registration_date",
-    "activation_date"]
-
 
 def keep_allowed(clients: DataFrame, allowed: Sequence[str] = ()) -> DataFrame:
     """Records served from a listed location; an empty list keeps all."""
@@ -225,10 +220,7 @@ def subscriptions_of_runs(batches: Sequence[DataFrame], existing: DataFrame | No
 
 
 def _children(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, records = new_subscriptions(read_clients(spark, source_dir),
-                                   _existing_subscriptions(spark, source_dir),
-                                   Dimensions.from_source(spark, source_dir))
-    return records
+    return new_account_records(read_clients(spark, source_dir), _existing_subscriptions(spark, source_dir))
 
 
 def normalized_subscriber_details(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -54,8 +54,11 @@ def approx_distinct_accounts_by_server(spark: SparkSession, source_dir: str) ->
 def duplicate_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts with several records: counts, span and how much they disagree."""
     c = read_clients(spark, source_dir).where(F.col("AccountNumber").isNotNull())
-    # distinct records ignoring src_ord: group on all 27 legacy columns first
-    variants = c.groupBy(*CLIENT_COLUMNS).agg(
+    # distinct records ignoring src_ord: a digest stands for the legacy
+    # columns, so notes of several KB are not shuffled
+    compared = ["ClientName", "Email", "ContactNumber", "Status", "Profile"]
+    record = F.sha2(F.to_json(F.struct(*CLIENT_COLUMNS)), 256).alias("_record")
+    variants = c.select("AccountNumber", "src_ord", record, *compared).groupBy("AccountNumber", "_record", *compared).agg(
         F.count(F.lit(1)).alias("_n"), F.min("src_ord").alias("_first"),
         F.max("src_ord").alias("_last"))
     per_account = variants.groupBy("AccountNumber").agg(
@@ -202,15 +205,17 @@ def client_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     cells = c.select(F.explode(F.array(*[
         F.struct(F.lit(col).alias("column_name"), F.col(col).alias("value"))
         for col in CLIENT_COLUMNS])).alias("cell")).select("cell.column_name", "cell.value")
-    # one row per distinct (column, value): the partial aggregate collapses
-    # repeated values on every task before the shuffle
-    values = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     pad = f"[{PAD_CHARACTERS.encode('unicode_escape').decode()}]"
     padded = (F.col("value") != "") & F.col("value").rlike(f"^{pad}|{pad}$")
+    # one row per distinct (column, value), long values as digests: the partial
+    # aggregate collapses repeated values on every task before the shuffle
+    short = F.when(F.length("value") > 64, F.sha2("value", 256)).otherwise(F.col("value"))
+    values = (cells.select("column_name", short.alias("value"), padded.alias("padded"))
+              .groupBy("column_name", "value", "padded").agg(F.count(F.lit(1)).alias("n")))
     return values.groupBy("column_name").agg(
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
         F.coalesce(F.sum(F.when(F.col("value") == "", F.col("n"))), F.lit(0)).alias("empties"),
-        F.coalesce(F.sum(F.when(padded, F.col("n"))), F.lit(0)).alias("padded"),
+        F.coalesce(F.sum(F.when(F.col("padded"), F.col("n"))), F.lit(0)).alias("padded"),
         F.count("value").alias("distinct_values"))
 
 

@@ -137,3 +137,17 @@ def test_like_patterns(spark, name, pattern, matches):
     usable = patterns.is_usable_pattern("p")
     row = df.select(F.when(usable, patterns.ilike_matches("n", "p")).otherwise(False)).first()
     assert bool(row[0]) is matches
+
+
+def test_fallback_time_ignores_the_system_zone(spark):
+    import os
+    import time
+    before = os.environ.get("TZ")
+    os.environ["TZ"] = "Asia/Manila"
+    time.tzset()
+    try:
+        shown = spark.range(1).select(parsing.wall_clock(dt.datetime(2023, 6, 30)).cast("string")).first()[0]
+    finally:
+        os.environ.pop("TZ") if before is None else os.environ.update(TZ=before)
+        time.tzset()
+    assert shown == "2023-06-30 00:00:00"

@@ -4,11 +4,13 @@ out by hand from the migration rules."""
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from recordferry.functions.credentials import bcrypt_verify
 from recordferry.plans import audit, jobs, normalized, wide
 from recordferry.sources import schemas
-from recordferry.sources.tables import read_target
+from recordferry.sources.sinks import VersionedTable
+from recordferry.sources.tables import read_table, read_target
 
 from golden import write_source
 
@@ -108,10 +110,11 @@ def test_restart_after_any_step_gives_one_run(spark, one_run, workdir, stop_afte
 def test_wide_rerun_with_same_as_of_changes_nothing(spark, source, workdir):
     target, reports = f"{workdir}/wide", f"{workdir}/wide-reports"
     jobs.migrate_wide(spark, source, target, reports)
-    state = read_target(spark, f"{target}/subscription/v=0", schemas.WIDE_SUBSCRIPTION)
-    jobs.migrate_wide(spark, source, target, reports)
-    again = read_target(spark, f"{target}/subscription/v=1", schemas.WIDE_SUBSCRIPTION)
-    assert sorted(map(tuple, state.collect())) == sorted(map(tuple, again.collect()))
+    table = VersionedTable(spark, f"{target}/subscription", schemas.WIDE_SUBSCRIPTION, ["id"])
+    state = sorted(map(repr, table.read().collect()))
+    again = jobs.migrate_wide(spark, source, target, reports)
+    assert state and sorted(map(repr, table.read().collect())) == state
+    assert [again.written[name] for name in ("plan", "grouping", "server")] == [0, 0, 0]
     plans = read_target(spark, f"{target}/plan", schemas.WIDE_PLAN)
     assert plans.count() == 5
 
@@ -153,8 +156,34 @@ def test_successive_normalized_runs_insert_each_account_once(spark, source):
 
 
 def test_wide_batches_replace_updated_accounts_wholly(spark, source):
-    dims = wide.WideDimensions.from_source(spark, source).staged()
+    dims = wide.WideDimensions.from_source(spark, source)
     state = wide.upsert_in_batches(_batches(spark, source, [3, 4], [1, 2]), dims)
     # A1's record of the second batch replaces its later-numbered one of the first
     assert _rows(state, "id", "src_ord", "name", "server_id") == [
         ("A1", 1, "Ana Peña", 2), ("A2", 2, "BEN PEÑA", 3), ("A3", 4, "Cy Lim", 1)]
+
+
+def test_a_stopped_provisioning_keeps_links_with_their_users(spark, source, workdir):
+    target = f"{workdir}/target"
+    jobs.migrate_normalized(spark, source, target, f"{workdir}/reports")
+    jobs.seed_target(spark, source, target, tables=("portal_user",))
+    jobs.provision_users(spark, target, stop_after="user_subscription")
+    # a subscriber who sorts before all others joins before the rerun
+    newcomer = spark.createDataFrame([("!first", "N/A", None, None, None, None)], schemas.SUBSCRIBER_DETAIL)
+    newcomer.write.mode("append").parquet(f"{target}/subscriber_detail")
+    jobs.provision_users(spark, target)
+    users = {r.username: r.id for r in read_target(spark, f"{target}/portal_user", schemas.PORTAL_USER).collect()}
+    links = read_target(spark, f"{target}/user_subscription", schemas.USER_SUBSCRIPTION).collect()
+    assert "!first" in users and len(set(users.values())) == len(users)
+    assert len(links) == 3 and all(users[r.subscription_id] == r.user_id for r in links)
+
+
+def test_only_a_missing_group_table_is_skipped(spark, source, workdir, monkeypatch):
+    def refused(spark, source_dir, name, *schema):
+        if name == "group_manager":
+            raise AnalysisException("read refused")
+        return read_table(spark, source_dir, name, *schema)
+
+    monkeypatch.setattr(jobs, "read_table", refused)
+    with pytest.raises(AnalysisException):
+        jobs.migrate_normalized(spark, source, f"{workdir}/t", f"{workdir}/r", stop_after="grouping")

@@ -23,20 +23,24 @@ def _records(n=300, seed=7):
     return rows
 
 
-def test_sequence_distributed_matches_rank(spark):
-    rows = _records()
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_sequence_is_the_rank_at_any_size(spark, reuse):
+    # more rows than a partition's sample holds, so sampled bounds can differ
+    rows = [(i * 7919 % 40_009, f"k{i % 13}", "v" * (i % 50)) for i in range(40_000)]
     df = spark.createDataFrame(rows, "o long, k string, v string").repartition(7)
-    got = dict(with_sequence(df, "o", "seq", start=5, partitions=6, small_rows=0)
-               .select("o", "seq").collect())
-    expected = {o: i + 5 for i, o in enumerate(sorted(r[0] for r in rows))}
-    assert got == expected
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = dict(with_sequence(df, "o", "seq", start=5, partitions=3).select("o", "seq").collect())
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    assert got == {o: i + 5 for i, o in enumerate(sorted(r[0] for r in rows))}
 
 
-def test_sequence_small_path_matches_distributed(spark):
-    df = spark.createDataFrame(_records(50), "o long, k string, v string")
-    small = with_sequence(df, "o", "seq").select("o", "seq").collect()
-    big = with_sequence(df.repartition(3), "o", "seq", small_rows=0).select("o", "seq").collect()
-    assert sorted(small) == sorted(big)
+def test_rerun_does_not_repeat_rows_without_a_key(spark):
+    rows = spark.createDataFrame([(1, None, "x"), (2, None, "y"), (3, "a", "x")], "id long, k string, v string")
+    again = spark.createDataFrame([(9, None, "x"), (10, None, "z"), (11, "a", "x")], "id long, k string, v string")
+    assert [r.id for r in insert_if_absent(again, ["k"], "id", rows).collect()] == [10]
 
 
 @pytest.mark.parametrize("pick,choose", [(keep_first, min), (keep_last, max)])
@@ -122,7 +126,7 @@ def test_components_long_chain_converges_in_few_rounds(spark):
     edges = [(nodes[i], f"link{i}") for i in range(399)] + [
         (nodes[i + 1], f"link{i}") for i in range(399)]
     df = spark.createDataFrame(edges, "node string, key string")
-    got = dict(connected_components(df, max_rounds=40).collect())
+    got = dict(connected_components(df).collect())
     assert got == _union_find(edges)
 
 
