@@ -103,7 +103,7 @@ def byte_runs(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int,
         row = upto
 
 
-def word_runs(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def word_runs(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, word hashes, bounds)`` for runs of rows of a column
     made by ``normal_words``; row ``first + i`` owns the words
     ``bounds[i]:bounds[i + 1]``."""
