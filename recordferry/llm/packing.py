@@ -13,6 +13,7 @@ window from its length and its place among the rests of that length.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -27,7 +28,7 @@ from recordferry.session import materialize
 
 WINDOW = 4096
 END_OF_DOCUMENT = 2
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_500_000  # about 300 MB
 # str.split() parts words at these characters, the tokenizer does not
 _NOT_SPACES = str.maketrans("", "", "\x1c\x1d\x1e\x1f")
 
@@ -74,9 +75,15 @@ class WordEncoder:
             return b"".join([known[word] for word in words])
 
 
+@functools.cache
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder per Python worker, so tasks share the words they know."""
+    return WordEncoder(definition)
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], definition, window: int, end: int) -> Iterator[pa.RecordBatch]:
     """Cut the ids of each document into full windows and a rest."""
-    encoder = WordEncoder(definition.value)
+    encoder = _encoder(definition.value)
     last = end.to_bytes(4, "little")
     for batch in batches:
         rows, starts, lengths, sums, totals = [], [], [], [], []
