@@ -16,8 +16,10 @@ EMAIL_PATTERN = r"\A[A-Za-z0-9_][A-Za-z0-9._%+-]*@[A-Za-z0-9.-]+\.[A-Za-z|]{1,6}
 
 # Mobile: 2 digits, optional space, 3 digits -- or '0' and 3 digits -- then
 # optional space, 3 digits, optional space, 4 digits. Digits and white space
-# include non-ASCII ones (full-width digits count). A '+' prefix never passes.
+# include non-ASCII ones (full-width digits count). A '+' prefix fails.
 MOBILE_PATTERN = r"(?U)\A(?:\d{2}\s?\d{3}|0\d{3})\s?\d{3}\s?\d{4}\z"
+# The same, with an optional '+' before the form that starts with two digits.
+INTERNATIONAL_MOBILE_PATTERN = MOBILE_PATTERN.replace(r"(?:\d{2}", r"(?:\+?\d{2}")
 
 
 def _col(c: Column | str) -> Column:
@@ -29,6 +31,8 @@ def is_valid_email(c: Column | str) -> Column:
     return F.coalesce(_col(c).rlike(EMAIL_PATTERN), F.lit(False))
 
 
-def is_valid_mobile(c: Column | str) -> Column:
-    """True when the whole value is one mobile number; NULL is false."""
-    return F.coalesce(_col(c).rlike(MOBILE_PATTERN), F.lit(False))
+def is_valid_mobile(c: Column | str, allow_plus: bool = False) -> Column:
+    """True when the whole value is one mobile number; NULL is false.
+    ``allow_plus`` also takes numbers written with a ``+`` and country code."""
+    pattern = INTERNATIONAL_MOBILE_PATTERN if allow_plus else MOBILE_PATTERN
+    return F.coalesce(_col(c).rlike(pattern), F.lit(False))

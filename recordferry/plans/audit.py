@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordferry.functions import contacts, validation
 from recordferry.functions.validation import is_valid_email, is_valid_mobile
 from recordferry.sources.schemas import CONTACT_REPORT_COLUMNS
 from recordferry.sources.tables import read_clients
@@ -49,3 +50,17 @@ def invalid_emails(spark: SparkSession, source_dir: str) -> DataFrame:
 def invalid_phones(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records whose whole contact cell is not one valid mobile number."""
     return invalid_phone_rows(read_clients(spark, source_dir))
+
+
+def unreachable_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts that no record gives a usable email or mobile number for, with
+    the names and addresses of their last record, to follow up by other means."""
+    trimmed = F.transform(contacts.split_contacts("ContactNumber"), lambda part: F.regexp_replace(part, r"(?U)^\s+|\s+$", ""))
+    usable = validation.is_valid_email("Email") | F.coalesce(
+        F.exists(trimmed, lambda part: validation.is_valid_mobile(part, allow_plus=True)), F.lit(False))
+    last = F.max(F.struct("src_ord", "ClientName", "Facebook", "Address")).alias("last")
+    return (read_clients(spark, source_dir).where(F.col("AccountNumber").isNotNull())
+            .groupBy("AccountNumber").agg(F.count(F.lit(1)).alias("records"), last, F.max(usable).alias("reachable"))
+            .where(~F.col("reachable"))
+            .select("AccountNumber", "records", F.col("last.src_ord").alias("last_src_ord"),
+                    "last.ClientName", "last.Facebook", "last.Address"))

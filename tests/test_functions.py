@@ -151,3 +151,17 @@ def test_fallback_time_ignores_the_system_zone(spark):
         os.environ.pop("TZ") if before is None else os.environ.update(TZ=before)
         time.tzset()
     assert shown == "2023-06-30 00:00:00"
+
+
+def test_bill_amounts(spark):
+    from recordferry.plans.bills import amount_in_hundredths
+    cases = {"1,299.00": 129900, "PHP 999.5": 99950, "-12": -1200, " 7 ": 700, "N/A": None, "12,99": None, "": None, None: None,
+             "1299,000": None, "1.234": None, "9" * 19: None, "PHP  5": None, "PHP -1,000": -100000}
+    df = spark.createDataFrame([(c,) for c in cases], "a string")
+    assert {r.a: r.m for r in df.select("a", amount_in_hundredths(F.col("a")).alias("m")).collect()} == cases
+
+
+def test_mobiles_with_a_country_code(spark):
+    cases = {"+639170000001": True, "+63 917 000 0001": True, "+09170000001": False, "0917-000-0001": False, "09170000001": True}
+    df = spark.createDataFrame([(c,) for c in cases], "a string")
+    assert {r.a: r.ok for r in df.select("a", validation.is_valid_mobile("a", allow_plus=True).alias("ok")).collect()} == cases
