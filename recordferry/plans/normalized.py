@@ -105,14 +105,15 @@ def subscription_rows(resolved: DataFrame) -> DataFrame:
         date.alias("registration_date"), date.alias("activation_date"))
 
 
-def detail_rows(records: DataFrame) -> DataFrame:
+def detail_rows(records: DataFrame, *more: str) -> DataFrame:
+    """Subscriber details of client records, plus the columns named in ``more``."""
     ok = validation.is_valid_email("Email")
     return records.select(
         F.col("AccountNumber").alias("id"),
         F.when(ok, F.col("Email")).otherwise(F.lit("N/A")).alias("email"),
         contacts.clean_mobile("ContactNumber").alias("mobile"),
         contacts.clean_mobile_alt("ContactNumber").alias("mobile_alt"),
-        F.col("Facebook").alias("facebook_url"), F.col("Address").alias("address"))
+        F.col("Facebook").alias("facebook_url"), F.col("Address").alias("address"), *more)
 
 
 def profile_rows(records: DataFrame) -> DataFrame:
@@ -148,11 +149,12 @@ def import_log(clients: DataFrame) -> DataFrame:
         F.when(~date_ok, F.col("DateEntry")).alias("date_rejected"))
 
 
-def client_rejects(clients: DataFrame) -> DataFrame:
-    """Records that cannot become subscriptions: no account number."""
+def client_rejects(clients: DataFrame, *more: str) -> DataFrame:
+    """Records that cannot become subscriptions: no account number. The columns
+    named in ``more`` come along."""
     return (clients.where(F.col("AccountNumber").isNull())
             .select("src_ord", "AccountName", "ClientName",
-                    F.lit("account_number").alias("reason")))
+                    F.lit("account_number").alias("reason"), *more))
 
 
 def new_subscriptions(clients: DataFrame, existing: DataFrame | None, dims: Dimensions,

@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from recordferry.functions.credentials import bcrypt_verify
-from recordferry.plans import audit, jobs, normalized, wide
+from recordferry.plans import audit, jobs, normalized, provisioning, repairs, wide
 from recordferry.sources import schemas
-from recordferry.sources.sinks import VersionedTable
+from recordferry.sources.sinks import BatchedState
 from recordferry.sources.tables import read_table, read_target
 
 from golden import write_source
@@ -110,7 +110,7 @@ def test_restart_after_any_step_gives_one_run(spark, one_run, workdir, stop_afte
 def test_wide_rerun_with_same_as_of_changes_nothing(spark, source, workdir):
     target, reports = f"{workdir}/wide", f"{workdir}/wide-reports"
     jobs.migrate_wide(spark, source, target, reports)
-    table = VersionedTable(spark, f"{target}/subscription", schemas.WIDE_SUBSCRIPTION, ["id"])
+    table = BatchedState(spark, f"{target}/subscription", schemas.WIDE_SUBSCRIPTION, ["id"])
     state = sorted(map(repr, table.read().collect()))
     again = jobs.migrate_wide(spark, source, target, reports)
     assert state and sorted(map(repr, table.read().collect())) == state
@@ -187,3 +187,40 @@ def test_only_a_missing_group_table_is_skipped(spark, source, workdir, monkeypat
     monkeypatch.setattr(jobs, "read_table", refused)
     with pytest.raises(AnalysisException):
         jobs.migrate_normalized(spark, source, f"{workdir}/t", f"{workdir}/r", stop_after="grouping")
+
+
+def test_backfill_adds_the_missing_details_once(spark, source, workdir):
+    target = f"{workdir}/target"
+    jobs.migrate_normalized(spark, source, target, f"{workdir}/reports")
+    lost = normalized.new_subscriptions(normalized.read_clients(spark, source), None,
+                                        normalized.Dimensions.from_source(spark, source))[0]
+    stopped = f"{workdir}/stopped"  # subscriptions without details, one of them of an unknown account
+    (lost.unionByName(lost.where("id = 'A1'").replace("A1", "gone", "id")).select(schemas.SUBSCRIPTION.fieldNames())
+     .write.parquet(f"{stopped}/subscription"))
+    found = repairs.missing_details(read_target(spark, f"{stopped}/subscription", schemas.SUBSCRIPTION),
+                                    spark.createDataFrame([], schemas.SUBSCRIBER_DETAIL),
+                                    normalized.read_clients(spark, source))
+    assert _rows(found, "id", "repaired", "src_ord", "email") == [
+        ("A1", True, 1, "ana@example.com"), ("A2", True, 2, "N/A"), ("A3", True, 4, "N/A"), ("gone", False, None, None)]
+    assert jobs.backfill_details(spark, source, stopped).written == {"subscriber_detail": 3}
+    details = [read_target(spark, f"{t}/subscriber_detail", schemas.SUBSCRIBER_DETAIL) for t in (stopped, target)]
+    assert details[0].exceptAll(details[1]).count() == 0
+    assert jobs.backfill_details(spark, source, stopped).written == {"subscriber_detail": 0}
+
+
+def test_users_may_keep_their_legacy_password(spark, source):
+    details = spark.createDataFrame([(name, "N/A", None, None, None, None) for name in ("A1", "A3", "A4", "A5")],
+                                    schemas.SUBSCRIBER_DETAIL)
+    users = spark.createDataFrame([], schemas.PORTAL_USER)
+    # made-up passwords; bcrypt reads 72 bytes
+    own = {"A1": "ñ Secret ", "A3": "x" * 600, "A4": "", "A5": None}
+    passwords = spark.createDataFrame(list(own.items()), "username string, password string")
+    created = provisioning.new_user_rows(details, users, passwords=passwords).collect()
+    assert {r.username: r.own_password for r in created} == {"A1": True, "A3": True, "A4": False, "A5": False}
+    assert all(bcrypt_verify(own[r.username] or r.username, r.password) for r in created)
+
+
+def test_migration_then_provisioning(spark, source):
+    got = jobs.migrate_and_provision(spark, source).collect()
+    assert sorted((r.username, r.role_id, r.new_subscriber) for r in got) == [("A1", 3, True), ("A3", 3, True)]
+    assert len({r.user_id for r in got}) == 2 and all(r.user_id > 7 and bcrypt_verify(r.username, r.password) for r in got)

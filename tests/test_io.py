@@ -37,30 +37,26 @@ def test_landing_keeps_every_byte(spark, small_dir, workdir):
     assert landed.exceptAll(source).count() == 0 and source.exceptAll(landed).count() == 0
 
 
-def test_versioned_table_upserts_deltas_and_compacts(spark, workdir):
-    table = sinks.VersionedTable(spark, f"{workdir}/state", schemas.WIDE_GROUPING, ["id"])
-    assert table.read().count() == 0 and table.current_version() is None
+def test_state_keeps_the_latest_row_of_each_key(spark, workdir):
+    state = sinks.BatchedState(spark, f"{workdir}/state", schemas.WIDE_GROUPING, ["id"])
+    assert state.read().count() == 0 and state.next_batch() == 0
 
     def rows(*pairs):
         return spark.createDataFrame(list(pairs), schemas.WIDE_GROUPING)
 
-    assert table.upsert(rows((1, "UNKNOWN"), (2, "Retail")), 0)
-    assert table.upsert(rows((2, "Corporate"), (3, None)), 1)
-    # a replayed version writes nothing and changes nothing
-    assert not table.upsert(rows((2, "replayed")), 1)
-    assert table.current_version() == 1 and table.deltas_since_base() == 2
+    def stored(table):
+        return sorted(map(tuple, table.read().collect()), key=repr)
+
+    state.upsert(rows((1, "UNKNOWN"), (2, "Retail")), 0)
     latest = [(1, "UNKNOWN"), (2, "Corporate"), (3, None)]
-    assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(latest, key=repr)
-    assert sorted(map(tuple, table.read(0).collect())) == [(1, "UNKNOWN"), (2, "Retail")]
-
-    table.compact()
-    assert table.deltas_since_base() == 0
-    assert table.upsert(rows((1, "Residential")), 2)
-    after = [(1, "Residential"), (2, "Corporate"), (3, None)]
-    assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(after, key=repr)
-    # versions before the base still read from their deltas
-    assert sorted(map(tuple, table.read(0).collect())) == [(1, "UNKNOWN"), (2, "Retail")]
-    assert sorted(map(tuple, table.read(1).collect()), key=repr) == sorted(latest, key=repr)
+    for _ in range(2):  # a repeated batch changes nothing
+        state.upsert(rows((2, "Corporate"), (3, None)), 1)
+        assert stored(state) == latest and state.next_batch() == 2
+
+    copy = state.copy_to(f"{workdir}/copy")
+    copy.upsert(rows((1, "Residential")), copy.next_batch())
+    assert stored(copy) == [(1, "Residential"), *latest[1:]]
+    assert stored(state) == latest
 
 
 def test_staging_scope_removes_only_what_it_made(spark, workdir):

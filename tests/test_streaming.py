@@ -12,6 +12,7 @@ from recordferry.sources.tables import read_table
 from recordferry.streaming import jobs as streaming
 
 from compare import rows
+from golden import CLIENTS, write_source
 
 OTHER_TABLES = ["net_plan", "group_manager", "servers", "subscription_status",
                 "subscription_mode", "disconnection_mode", "connection_type", "subscription"]
@@ -67,7 +68,7 @@ def test_streams_restart_and_match_batch(spark, split_source, small_dir):
     _add_chunks(spark, source, staged, added, [3, 4])
     norm, wide_state = run_all()    # restart from the checkpoints
 
-    batches = spark.read.parquet(f"{norm_work}/ledger").select("batch").distinct().count()
+    batches = spark.read.parquet(f"{norm_work}/target/subscription").select("batch").distinct().count()
     assert batches == CHUNKS
 
     expected = normalized.normalized_subscriptions(spark, small_dir).toPandas()
@@ -96,3 +97,15 @@ def test_child_tables_follow_their_parents(spark, split_source):
     for child in ["subscriber_detail", "subscription_profile", "subscription_installation"]:
         ids = [r["id"] for r in spark.read.parquet(f"{target}/{child}").collect()]
         assert len(ids) == len(set(ids)) and set(ids) == parents
+
+
+def test_an_allow_list_leaves_no_trace_of_other_locations(spark, workdir):
+    nameless = [dict(src_ord=5, AccountNumber=None, ClientName="Di Go", ServerLocation="SOUTH"),
+                dict(src_ord=6, AccountNumber=None, ClientName="Ed Uy", ServerLocation="NORTH")]
+    source = write_source(spark, f"{workdir}/source", clients=CLIENTS + nameless)
+    work = f"{workdir}/work"
+    got = streaming.run_normalized_stream(spark, source, work, allowed=["SOUTH"])
+    assert sorted((r.id, r.src_ord) for r in got.collect()) == [("A1", 3), ("A2", 2)]
+    rejects = spark.read.parquet(f"{work}/reports/client_rejects").collect()
+    assert [(r.src_ord, r.ServerLocation) for r in rejects] == [(5, "SOUTH")]
+    assert sorted(r.src_ord for r in spark.read.parquet(f"{work}/reports/import_log").collect()) == [2, 3, 5]
