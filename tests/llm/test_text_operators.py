@@ -118,6 +118,33 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert line_dedup.without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        above, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            above, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, above + (x != y))
+    return row[-1]
+
+
+def test_near_copies_of_lines_are_found_as_by_brute_force(spark):
+    rng, rows, near = random.Random(11), [], set()
+    for i in range(400):
+        line = prose(3000 + i, rng.randint(10, 60))
+        copy = list(line)
+        for _ in range(rng.randint(1, max(len(line) // 10, 1))):
+            at = rng.randrange(len(copy))
+            copy[at:at + 1] = rng.choice([[], [rng.choice(WORDS)], [copy[at], rng.choice(WORDS)]])
+        a, b = " ".join(line), " ".join(copy)
+        rows += [(i, a), (1000 + i, b)]
+        if a != b and edit_distance(a, b) <= 0.1 * max(len(a), len(b)):
+            near.add(1000 + i)
+    removed = {r.doc_id for r in line_dedup.without_repeated_lines(documents(spark, rows)).where("lines_removed = 1").collect()}
+    assert len(near) > 300
+    assert len(near & removed) >= 0.99 * len(near)
+    assert all(i >= 1000 for i in removed)
+
+
 def test_line_dedup_stays_inside_the_jvm(spark):
     plan = line_dedup.line_fingerprints(documents(spark, [(1, "a b c d e f")]), 5)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
