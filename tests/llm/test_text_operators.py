@@ -112,12 +112,20 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     ])
     cleaned = line_dedup.without_repeated_lines(docs)
     texts = sorted((r.doc_id, r.text, r.lines_removed) for r in cleaned.where("text IS NOT NULL").collect())
-    assert texts == [(1, f"Intro\n{line.upper()}!\nIntro", 0), (2, other, 0), (3, "", 2), (5, "", 0), (6, "Intro", 1),
+    assert texts == [(1, f"Intro\n{line.upper()}!", 1), (2, other, 0), (3, "", 2), (5, "", 0), (6, "", 2),
                      (7, "", 1), (7, "same id, other text, all of it new", 0)]
     assert cleaned.where("doc_id = 4 AND text IS NULL").count() == 1
     assert line_dedup.without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_and_unspaced_lines_repeat_too(spark):
+    unspaced = "".join(chr(0x4E00 + 37 * i) for i in range(40))
+    docs = documents(spark, [(1, f"Read more\n{unspaced}\n---"), (2, f"read more!\n{unspaced}\n---"),
+                             (3, f"Read mode\n{unspaced[:20]}{unspaced[21:]}")])
+    texts = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert texts == {1: f"Read more\n{unspaced}\n---", 2: "---", 3: "Read mode"}
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
