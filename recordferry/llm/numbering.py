@@ -1,13 +1,23 @@
-"""Gapless positions within groups that may hold any share of the rows."""
+"""Keys that tell all rows apart, and gapless positions within groups that may
+hold any share of the rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordferry.session import materialize
+
 BUCKETS = 512
 
 
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """``df`` plus ``_row``, a long of its own for every row, repeated rows and
+    rows without an id included. Staged, so that all later steps read the same
+    keys."""
+    return materialize(df.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def number_within(df: DataFrame, group: str, keys: list[str], out: str, buckets: int = BUCKETS) -> DataFrame:
     """``df`` plus ``out``: 0, 1, 2, ... within each ``group``.
 

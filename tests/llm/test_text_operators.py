@@ -126,6 +126,14 @@ def test_short_and_unspaced_lines_repeat_too(spark):
     assert texts == {1: f"Read more\n{unspaced}\n---", 2: "---", 3: "Read mode"}
 
 
+def test_lines_of_missing_and_repeated_ids_stay_once(spark):
+    a, b = " ".join(prose(31, 20)), " ".join(prose(32, 20))
+    rows = [(None, f"{a}\nonly here"), (None, a), (1, a), (2, b), (2, b), (3, b)]
+    texts = [r.text for r in line_dedup.without_repeated_lines(documents(spark, rows)).collect()]
+    lines = [line for text in texts for line in text.split("\n") if line]
+    assert len(texts) == 6 and sorted(lines) == sorted([a, b, "only here"])
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -154,7 +162,7 @@ def test_near_copies_of_lines_are_found_as_by_brute_force(spark):
 
 
 def test_line_dedup_stays_inside_the_jvm(spark):
-    plan = line_dedup.line_fingerprints(documents(spark, [(1, "a b c d e f")]), 5)._jdf.queryExecution().toString()
+    plan = line_dedup.line_fingerprints(documents(spark, [(1, "a b c d e f")]).withColumn("_row", F.lit(1)), 5)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
 
 
