@@ -18,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordferry.llm.numbering import with_row_keys
 from recordferry.llm.words import constants, mix, normal_words, word_runs
+from recordferry.session import materialize
 
 # Six of eight words count; any two masks ignore different words.
 MASKS = ("11011011", "11101101", "10110111")
@@ -151,8 +153,12 @@ def quoted_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item
 
 
 def without_quotes(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that quote no benchmark item, unchanged."""
-    return docs.join(quoted_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that quote no benchmark item, unchanged. Rows that share
+    an id go together; each row without an id is a document of its own."""
+    keyed = with_row_keys(docs)
+    rows = materialize(quoted_items(keyed, items, doc_id="_row").select("_row").distinct(), "quotes")
+    ids = keyed.select("_row", "doc_id").join(rows, "_row").select("doc_id").distinct()
+    return keyed.join(rows, "_row", "left_anti").join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def benchmark_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:

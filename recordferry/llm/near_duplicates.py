@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordferry.llm.linking import linked_classes
+from recordferry.llm.numbering import with_row_keys
 from recordferry.llm.words import constants, mix, normal_words, shingles, word_runs
 from recordferry.session import materialize
 
@@ -120,24 +121,17 @@ def _differing(a: str, b: str):
     return reduce(lambda p, q: p + q, (one(k) for k in range(_NIBBLES)))
 
 
-def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                      similarity: float = SIMILARITY) -> DataFrame:
-    """``(doc_id, class_id, copies)``: one row per document, its class named
-    by the smallest id in it, with the number of documents in the class.
-
-    Texts with the same words are copies of each other. NULL texts and texts
-    without a word are alone in their class. ``doc_id`` must be a unique long;
-    rows without an id are left out.
-    """
-    rows = docs.where(F.col(doc_id).isNotNull()).select(
-        F.col(doc_id).cast("long").alias("id"), normal_words(text).alias("words"))
-    # equal texts are one node, named by their smallest id; the key's two
+def _row_classes(docs: DataFrame, doc_id: str, text: str, similarity: float) -> DataFrame:
+    """``(row, id, class_id, copies, kept)`` of every row of ``docs``, which
+    has row keys; ``kept`` is the key of the row that stands for the class."""
+    rows = docs.select(F.col("_row").alias("row"), F.col(doc_id).cast("long").alias("id"), normal_words(text).alias("words"))
+    # equal texts are one node, named by their smallest row key; the key's two
     # hashes make a false match of different texts practically impossible
-    keyed = rows.select("id", F.when(F.col("words") != "", F.struct(
-        F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"))).alias("key"), "words")
-    members = materialize(keyed.select("id", "key"), "members")
-    nodes = members.where("key IS NOT NULL").groupBy("key").agg(F.min("id").alias("node"))
-    texts = rows.select(F.col("id").alias("node"), "words")
+    keyed = rows.select("row", "id", F.when(F.col("words") != "", F.struct(
+        F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"))).alias("key"))
+    members = materialize(keyed, "members")
+    nodes = members.where("key IS NOT NULL").groupBy("key").agg(F.min("row").alias("node"))
+    texts = rows.select(F.col("row").alias("node"), "words")
     sketches = materialize(texts.join(nodes.select("node"), "node", "left_semi").select("node", "words")
                            .mapInArrow(_sketches, "node long, bands array<long>, signature array<long>"), "sketches")
 
@@ -149,18 +143,35 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                              *(F.col("signature")[k].alias(f"s{k}") for k in range(_NIBBLES)))
     final = linked_classes(packed, lambda pairs: _verify(pairs, texts, similarity), _differing("a", "b") <= most)
 
-    named = nodes.join(final, "node", "left").select("key", F.coalesce("component", "node").alias("class_id"))
-    sizes = (members.join(named, "key").groupBy("class_id").agg(F.count(F.lit(1)).alias("copies")))
-    classes = named.join(sizes, "class_id")
-    return (members.join(classes, "key", "left")
-            .select(F.col("id").alias(doc_id), F.coalesce("class_id", "id").alias("class_id"),
-                    F.coalesce("copies", F.lit(1)).alias("copies")))
+    named = nodes.join(final, "node", "left").select("key", F.coalesce("component", "node").alias("class"))
+    # the smallest id stands for its class, rows without an id come last
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row"))
+    classes = (members.join(named, "key").groupBy("class").agg(F.count(F.lit(1)).alias("copies"), first.alias("first"))
+               .select("class", "copies", F.col("first.id").alias("class_id"), F.col("first.row").alias("kept")))
+    alone = F.col("copies").isNull()
+    return (members.join(named.join(classes, "class"), "key", "left")
+            .select("row", "id", F.when(alone, F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
+                    F.coalesce("copies", F.lit(1)).alias("copies"), F.coalesce("kept", "row").alias("kept")))
+
+
+def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                      similarity: float = SIMILARITY) -> DataFrame:
+    """``(doc_id, class_id, copies)``: one row per document, its class named
+    by the smallest id in it, with the number of documents in the class.
+
+    Texts with the same words are copies of each other. NULL texts and texts
+    without a word are alone in their class. ``doc_id`` is a long that may
+    repeat or be NULL; a class without any id has none as its name.
+    """
+    return (_row_classes(with_row_keys(docs.select(doc_id, text)), doc_id, text, similarity)
+            .select(F.col("id").alias(doc_id), "class_id", "copies"))
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that name their class: one of each class, unchanged."""
-    others = duplicate_classes(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each class, unchanged: the one with the smallest id."""
+    keyed = with_row_keys(docs)
+    others = _row_classes(keyed, "doc_id", "text", SIMILARITY).where("row != kept").select(F.col("row").alias("_row"))
+    return keyed.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -103,6 +103,20 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     assert near_duplicates.duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_missing_and_repeated_ids_leave_one_document(spark):
+    a, b, c = (" ".join(prose(seed, 40)) for seed in (41, 42, 43))
+    docs = documents(spark, [(1, a), (1, a), (None, a), (None, b), (None, b), (2, c), (None, None)])
+    kept = near_duplicates.without_near_duplicates(docs).collect()
+    assert sorted((r.text or "", r.doc_id) for r in kept if r.text != b) == [("", None), *sorted([(a, 1), (c, 2)])]
+    assert [r.doc_id for r in kept if r.text == b] == [None]
+    classes = [(r.doc_id, r.class_id, r.copies) for r in near_duplicates.duplicate_classes(docs).collect()]
+    assert sorted(classes, key=str) == sorted([(1, 1, 3), (1, 1, 3), (None, 1, 3), (None, None, 2), (None, None, 2),
+                                               (2, 2, 1), (None, None, 1)], key=str)
+    items = spark.createDataFrame([(1, b)], "item_id long, text string")
+    clean = decontamination.without_quotes(docs, items).collect()
+    assert len(clean) == 5 and b not in [r.text for r in clean]
+
+
 def test_repeated_lines_keep_their_first_occurrence(spark):
     line, other = " ".join(f"w{i}" for i in range(400)), " ".join(prose(21, 60))
     nearly = line.replace("w200", "another")
