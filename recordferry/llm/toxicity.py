@@ -12,7 +12,8 @@ probability.
 
 Bounds, whatever the corpus: the models learn from at most ``CLASS_DOCS``
 documents of a class and the curve from ``FIT_DOCS`` (a hash of the id picks
-them), and keep the ``MAX_GRAMS`` most frequent letter runs.
+them). The models hold every letter run of those documents; the shared counts
+are taken over all runs of the corpus by Spark.
 """
 
 from __future__ import annotations
@@ -25,14 +26,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordferry.llm.words import byte_runs, mix, normal_words
+from recordferry.llm.words import byte_runs, constants, normal_words
+from recordferry.session import materialize
 
 CLASS_DOCS = 20_000
 FIT_DOCS = 10_000
-MAX_GRAMS = 2_000_000
 ORDER = 5  # bytes of UTF-8
 DISCOUNT = 0.75
-_CELL_BITS = 22
+_KEY_BITS = 8 * ORDER
+_KEY_MASK = (1 << _KEY_BITS) - 1
 
 
 def _letters(text: str) -> Column:
@@ -72,17 +74,57 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["gram", "ordinary", "toxic"])
 
 
+class RunTable:
+    """A value for each of many letter runs, without collisions.
+
+    A run lies in the first level where its cell was free. A level's cell and
+    check together are a reordering of all possible runs, so different runs
+    never match."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.levels: list[tuple[int, np.ndarray, np.ndarray]] = []
+        while len(keys):
+            bits = max(int(2 * len(keys)).bit_length(), _KEY_BITS - 32)
+            cell, check = self._place(keys, len(self.levels), bits)
+            _, first = np.unique(cell, return_index=True)
+            checks, held = np.zeros(1 << bits, dtype=np.uint32), np.zeros(1 << bits, dtype=np.float32)
+            checks[cell[first]], held[cell[first]] = check[first], values[first]
+            self.levels.append((bits, checks, held))
+            keys, values = np.delete(keys, first), np.delete(values, first)
+
+    @staticmethod
+    def _place(keys: np.ndarray, level: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        mask, factor = np.uint64(_KEY_MASK), constants(64, 7)[level % 64]
+        x = (keys.view(np.uint64) * factor) & mask
+        x ^= x >> np.uint64(_KEY_BITS // 2)
+        x = (x * factor) & mask
+        rest = np.uint64(_KEY_BITS - bits)
+        return (x >> rest).astype(np.int64), (x & ((np.uint64(1) << rest) - np.uint64(1))).astype(np.uint32)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each run; 0 for unknown ones."""
+        out = np.zeros(len(keys))
+        left = np.arange(len(keys))
+        for level, (bits, checks, held) in enumerate(self.levels):
+            cell, check = self._place(keys[left], level, bits)
+            # a free cell may match, but then no level holds the run
+            hit = checks[cell] == check
+            out[left[hit]] = held[cell[hit]]
+            left = left[~hit]
+        return out
+
+
 class ClassModels:
     """Per letter run, how much likelier the toxic model finds its last
-    letter (natural logarithm); runs without a label are no evidence."""
+    letter (natural logarithm); runs without a label are no evidence.
+
+    ``grams (gram, ordinary, toxic, shared)`` holds the labelled runs, with
+    the shared probability of each run's last letter."""
 
     def __init__(self, grams: pd.DataFrame):
         key = grams["gram"].to_numpy(dtype=np.int64)
+        shared = grams["shared"].to_numpy(dtype=float)
         _, context = np.unique(key >> 8, return_inverse=True)
-        _, ending = np.unique(key & ((1 << 8 * (ORDER - 1)) - 1), return_inverse=True)
-        _, middle = np.unique((key >> 8) & ((1 << 8 * (ORDER - 2)) - 1), return_inverse=True)
-        # distinct letters before each ending, shared by both classes
-        shared = np.bincount(ending)[ending] / np.bincount(middle)[middle] if len(key) else np.empty(0)
         logs = []
         for name in ("ordinary", "toxic"):
             n = grams[name].to_numpy(dtype=float)
@@ -90,28 +132,14 @@ class ClassModels:
             kinds = np.bincount(context, n > 0) if len(key) else np.empty(0)
             backoff = np.where(kinds > 0, DISCOUNT * kinds / total, 1.0)
             logs.append(np.log(np.maximum(n - DISCOUNT, 0) / total[context] + backoff[context] * shared))
-        labelled = (grams["ordinary"] + grams["toxic"]).to_numpy()
-        order = np.argsort(labelled, kind="stable")
-        order = order[labelled[order] > 0]
-        cell, check = self._place(key[order])
-        # of two runs in one cell the more frequent one is written last
-        self.margin = np.zeros(1 << _CELL_BITS, dtype=np.float32)
-        self.check = np.zeros(1 << _CELL_BITS, dtype=np.uint32)
-        self.margin[cell], self.check[cell] = (logs[1] - logs[0])[order], check
+        self.table = RunTable(key, logs[1] - logs[0])
         self.slope, self.offset = 1.0, 0.0
 
-    @staticmethod
-    def _place(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        mixed = mix(key.view(np.uint64))
-        return (mixed >> np.uint64(64 - _CELL_BITS)).astype(np.int64), mixed.astype(np.uint32)
-
     def margins(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Toxic minus ordinary log-likelihood per letter; 0 for texts too
         short to hold a run."""
         grams, bounds = _grams(data, offsets)
-        cell, check = self._place(grams)
-        found = np.where(self.check[cell] == check, self.margin[cell], 0).astype(np.float64)
-        sums = np.concatenate([[0.0], np.cumsum(found)])
+        sums = np.concatenate([[0.0], np.cumsum(self.table.find(grams))])
         return (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)
 
     def fit(self, margins: np.ndarray, toxic: np.ndarray) -> None:
@@ -136,6 +164,18 @@ def _margins(letters: pa.Array, model: ClassModels) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty(0)
 
 
+def labelled_runs(grams: DataFrame) -> DataFrame:
+    """The runs of ``grams (gram, ordinary, toxic)`` that have a label, plus
+    ``shared``: of the different letters before the middle of a run, with any
+    letter after it, the share that has the run's last letter after it."""
+    ending = F.col("gram").bitwiseAND(F.lit((1 << 8 * (ORDER - 1)) - 1)).alias("ending")
+    endings = grams.groupBy(ending).agg(F.count(F.lit(1)).alias("before"))
+    middles = endings.groupBy(F.shiftright("ending", 8).alias("middle")).agg(F.sum("before").alias("all"))
+    return (grams.where("ordinary + toxic > 0").withColumn("ending", ending).join(endings, "ending")
+            .withColumn("middle", F.shiftright("ending", 8)).join(middles, "middle")
+            .select("gram", "ordinary", "toxic", (F.col("before") / F.col("all")).alias("shared")))
+
+
 def train(docs: DataFrame, labels: DataFrame) -> ClassModels:
     """Learn from ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``.
     Rows without an id or a 0/1 label teach nothing; without any label every
@@ -147,10 +187,10 @@ def train(docs: DataFrame, labels: DataFrame) -> ClassModels:
               .union(models.where("toxic = 0").orderBy("order").limit(CLASS_DOCS)).drop("order"))
     texts = docs.select("doc_id", _letters("text").alias("letters"))
     # at most 2 * CLASS_DOCS rows are broadcast, and FIT_DOCS below
-    grams = (texts.join(F.broadcast(picked), "doc_id", "left").select("letters", "toxic")
-             .mapInArrow(_count, "gram long, ordinary long, toxic long")
-             .groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
-    model = ClassModels(grams.orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "gram").limit(MAX_GRAMS).toPandas())
+    grams = materialize(texts.join(F.broadcast(picked), "doc_id", "left").select("letters", "toxic")
+                        .mapInArrow(_count, "gram long, ordinary long, toxic long")
+                        .groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "letter-runs")
+    model = ClassModels(labelled_runs(grams).toPandas())
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def margins(batches):

@@ -3,6 +3,7 @@ made up for the tests, odd rows included."""
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -200,6 +201,22 @@ def test_toxicity_on_unseen_documents(spark):
     assert all(0 <= s <= 1 for s in scores.values())
 
 
+def test_every_letter_run_is_found():
+    keys = np.unique(np.random.default_rng(5).integers(0, 1 << 40, 2_500_000))
+    values = np.arange(1, len(keys) + 1, dtype=np.float32)
+    table = toxicity.RunTable(keys[::2], values[::2])
+    assert (table.find(keys[::2]) == values[::2]).all() and not table.find(keys[1::2]).any()
+
+
+def test_shared_counts_take_in_runs_without_a_label(spark):
+    def run(text):
+        return int.from_bytes(text.encode(), "big")
+    grams = spark.createDataFrame([(run("abcde"), 1, 0), (run("xbcde"), 0, 0), (run("ybcdf"), 0, 0), (run("zbcdf"), 0, 2)],
+                                  "gram long, ordinary long, toxic long")
+    grams = grams.union(spark.createDataFrame([(run("wbcde"), 0, 0)], grams.schema))
+    assert {r.gram: r.shared for r in toxicity.labelled_runs(grams).collect()} == {run("abcde"): 0.6, run("zbcdf"): 0.4}
+
+
 def test_toxicity_without_labels_or_documents(spark):
     docs = documents(spark, [(1, "some text here"), (2, None)])
     none = spark.createDataFrame([], "doc_id long, toxic int")
