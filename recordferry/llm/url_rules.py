@@ -50,16 +50,34 @@ def address(url: Column) -> Column:
     return F.when(host(url) != "", F.concat(host(url), F.regexp_replace(path(url), "/+$", ""), kept))
 
 
+def _without_dots(place: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(place, r"/(\.\.?)$", "/$1/"), "/")
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(step == ".", done)
+                        # the first part is the empty one before the first slash
+                        .when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+                        .otherwise(F.concat(done, F.array(step))))
+    return F.when(place.rlike(r"/\.\.?(/|$)"), F.array_join(taken, "/")).otherwise(place)
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The full URL of a link on the page ``url``, as browsers find it."""
+    place, rest = (F.regexp_extract(target, r"(?s)^([^?#]*)(.*)$", k) for k in (1, 2))
+    folder = F.regexp_replace(path(url), r"[^/]*$", "")
+    full = (F.when(place == "", path(url)).when(place.startswith("/"), place)
+            .otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), place)))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .when(target.startswith("#"), url)
+            .when(host(url) != "", F.concat(F.lit("http://"), host(url), _without_dots(full), rest)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``(url, target)`` for the canonical link and the redirect in a page's
-    HTML; a target that starts with a slash is on the page's own host."""
+    HTML, as written there."""
     targets = F.array(F.regexp_extract(F.regexp_extract("html", _CANONICAL, 0), _HREF, 1),
                       F.regexp_extract(F.regexp_extract("html", _REFRESH, 0), _REFRESH_URL, 1))
-    target = F.col("target")
-    return (pages.select("url", F.explode(targets).alias("target")).where("target != ''")
-            .select("url", F.when(target.startswith("//"), F.concat(F.lit("http:"), target))
-                    .when(target.startswith("/"), F.concat(F.lit("http://"), host(F.col("url")), target))
-                    .otherwise(target).alias("target")))
+    return pages.select("url", F.explode(targets).alias("target")).where("target != ''")
 
 
 def with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -84,12 +102,13 @@ def judge(pages: DataFrame, rules: DataFrame, links: DataFrame | None = None) ->
     (page_id, url, html)``.
 
     ``links (url, target)`` adds redirects known from elsewhere, such as a
-    crawler's log. Pages that no rule reaches are allowed, as are NULL URLs
+    crawler's log. Relative targets start from the page's own URL. Pages that no rule reaches are allowed, as are NULL URLs
     and texts that are no URL. Repeated pages each get their row.
     """
     url = F.col("url")
     linked = page_links(pages)
     linked = linked.union(links.select("url", "target")) if links is not None else linked
+    linked = linked.select("url", resolved(F.col("target"), url).alias("target"))
     linked = materialize(linked.where(address(url).isNotNull() & address(F.col("target")).isNotNull()), "links")
     judged = materialize(with_rule(pages.select(
         "page_id", host(url).alias("host"), path(url).alias("path"), F.xxhash64(address(url)).alias("node"),

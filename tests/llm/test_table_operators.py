@@ -53,6 +53,20 @@ def test_block_decisions_reach_aliases_unless_allowed(spark):
     assert url_rules.judge(pages.limit(0), rules).count() == 0
 
 
+def test_relative_links_start_from_the_page(spark):
+    pages = spark.createDataFrame([
+        page(1, "http://a.com/start", refresh="de/start.html"), page(2, "http://a.com", canonical="de/x"),
+        page(3, "http://a.com/x/y/z?q=1", refresh="../../de/./1"), page(4, "http://b.net/x/list", refresh="?page=2"),
+        page(5, "http://b.net/x/list?page=2", canonical="http://a.com/de/2"), page(6, "http://a.com/x/start", refresh="de/start.html"),
+        page(7, "http://a.com/self?x=1", canonical="#top"), page(8, "http://a.com/mail", refresh="mailto:de/"),
+    ], "page_id long, url string, html string, rule string")
+    rules = spark.createDataFrame(list(url_rules.RULES), "decision string, rule string")
+    blocked = {r.page_id for r in url_rules.judge(pages, rules).where("verdict = 'block'").collect()}
+    assert blocked == {1, 2, 3, 4, 5}
+    logged = spark.createDataFrame([("http://a.com/mail", "de/moved")], "url string, target string")
+    assert url_rules.judge(pages, rules, logged).where("page_id = 8").first().verdict == "block"
+
+
 def all_segmentations(word, pieces):
     if not word:
         return 1.0
