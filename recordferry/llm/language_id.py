@@ -27,6 +27,7 @@ from recordferry.llm.words import normal_words
 
 LANGUAGE_DOCS = 2_000
 LANGUAGE_WORDS = 100_000
+HASH_BUCKETS = 64
 ROUNDS = 3
 # Longer words are cut, so that no product of probabilities underflows.
 WORD_LETTERS = 40
@@ -151,6 +152,21 @@ def _expected(batches: Iterator[pa.RecordBatch], sent) -> Iterator[pa.RecordBatc
                                      names=["piece", "language", "uses"])
 
 
+def training_texts(texts: DataFrame) -> DataFrame:
+    """``(lang, words, copies)``: the ``LANGUAGE_DOCS`` texts of each language
+    with the smallest hashes, equal ones as one row. Only hashes are ranked,
+    first within buckets, so no task holds the texts of a language."""
+    hashed = texts.withColumn("hash", F.xxhash64("words"))
+    bucket = Window.partitionBy("lang", F.pmod("hash", F.lit(HASH_BUCKETS))).orderBy("hash")
+    lowest = (hashed.groupBy("lang", "hash").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("place", F.row_number().over(bucket)).where(F.col("place") <= LANGUAGE_DOCS))
+    smaller = Window.partitionBy("lang").orderBy("hash").rowsBetween(Window.unboundedPreceding, -1)
+    free = F.lit(LANGUAGE_DOCS) - F.coalesce(F.sum("n").over(smaller), F.lit(0))
+    picked = lowest.withColumn("free", free).where("free > 0").select("lang", "hash", F.least("n", "free").alias("copies"))
+    return (hashed.join(F.broadcast(picked), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
+            .select("lang", "words", "copies"))
+
+
 def train(docs: DataFrame, vocabulary: str, text: str = "text", lang: str = "lang") -> LanguageModels:
     """Learn every language that labels a text with a word. Rows whose
     language is NULL teach nothing. Languages are taken to be few: the model
@@ -158,10 +174,8 @@ def train(docs: DataFrame, vocabulary: str, text: str = "text", lang: str = "lan
     spark = docs.sparkSession
     pieces = load_pieces(vocabulary)
     words = docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), normal_words(text).alias("words")).where("words != ''")
-    ranked = words.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("words"))))
-    counted = (ranked.where(F.col("place") <= LANGUAGE_DOCS)
-               .select("lang", F.explode(F.split(F.rtrim("words"), " ")).alias("word"))
-               .groupBy("lang", F.substring("word", 1, WORD_LETTERS).alias("word")).agg(F.count(F.lit(1)).alias("n")))
+    counted = (training_texts(words).select("lang", "copies", F.explode(F.split(F.rtrim("words"), " ")).alias("word"))
+               .groupBy("lang", F.substring("word", 1, WORD_LETTERS).alias("word")).agg(F.sum("copies").alias("n")))
     frequent = (counted.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word")))
                 .where(F.col("place") <= LANGUAGE_WORDS).drop("place")).persist()
     languages = sorted(row["lang"] for row in frequent.select("lang").distinct().collect())

@@ -83,6 +83,19 @@ def test_forward_algorithm_sums_all_segmentations():
     assert np.allclose(lattice.backward(probability)[lattice.first, 0], exact)
 
 
+def test_training_texts_are_those_of_the_smallest_hashes(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "LANGUAGE_DOCS", 25)
+    rows = [(lang, f"text {i // 3} ") for lang in ("aa", "bb") for i in range(300)] + [("cc", "one ")] * 40
+    texts = spark.createDataFrame(rows, "lang string, words string")
+    picked = {(r.lang, r.words): r.copies for r in language_id.training_texts(texts).collect()}
+    hashes = {r.words: r.hash for r in texts.select("words", F.xxhash64("words").alias("hash")).distinct().collect()}
+    wanted = {}
+    for lang in ("aa", "bb", "cc"):
+        for words in sorted((w for known, w in rows if known == lang), key=hashes.get)[:25]:
+            wanted[lang, words] = wanted.get((lang, words), 0) + 1
+    assert picked == wanted
+
+
 def test_languages_of_unseen_documents(spark):
     rng = random.Random(1)
     syllables = {"aa": ["ka", "lo", "min", "ru"], "bb": ["sch", "ein", "ver", "ung"]}
