@@ -174,8 +174,10 @@ def train(docs: DataFrame, vocabulary: str, text: str = "text", lang: str = "lan
     spark = docs.sparkSession
     pieces = load_pieces(vocabulary)
     words = docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), normal_words(text).alias("words")).where("words != ''")
-    counted = (training_texts(words).select("lang", "copies", F.explode(F.split(F.rtrim("words"), " ")).alias("word"))
-               .groupBy("lang", F.substring("word", 1, WORD_LETTERS).alias("word")).agg(F.sum("copies").alias("n")))
+    # long words are learned in the parts that they are scored in
+    parts = F.regexp_replace(F.rtrim("words"), f"([^ ]{{{WORD_LETTERS}}})(?=[^ ])", "$1 ")
+    counted = (training_texts(words).select("lang", "copies", F.explode(F.split(parts, " ")).alias("word"))
+               .groupBy("lang", "word").agg(F.sum("copies").alias("n")))
     frequent = (counted.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word")))
                 .where(F.col("place") <= LANGUAGE_WORDS).drop("place")).persist()
     languages = sorted(row["lang"] for row in frequent.select("lang").distinct().collect())

@@ -96,6 +96,14 @@ def test_training_texts_are_those_of_the_smallest_hashes(spark, monkeypatch):
     assert picked == wanted
 
 
+def test_long_words_teach_all_their_letters(spark):
+    # both languages start their long words alike
+    docs = spark.createDataFrame([("aa", "k" * 40 + "lomi" * 20), ("bb", "k" * 40 + "seru" * 20)], "lang string, text string")
+    model = language_id.train(docs, PIECES)
+    found = language_id.identify(spark.createDataFrame([("lomilomi",), ("seruseru",)], "text string"), model).collect()
+    assert {r.text: r.language for r in found} == {"lomilomi": "aa", "seruseru": "bb"}
+
+
 def test_languages_of_unseen_documents(spark):
     rng = random.Random(1)
     syllables = {"aa": ["ka", "lo", "min", "ru"], "bb": ["sch", "ein", "ver", "ung"]}
