@@ -1,15 +1,17 @@
 """Exact search for the largest inner products by reading sorted lists.
 
 Vectors are made of integers, so scores are exact. A shard keeps one list per
-component, its vectors sorted by that component. A query reads all lists from
-their better end, a few entries at a time, and never looks a vector up. What it
-has read of a vector, and how far each list has come, bound the vector's score
-from below and above. Reading stops when only few vectors can still be among the
-best; their final scores are then worked out and compared.
+component, its vectors sorted by that component. Queries read all lists from
+their better end, each time half of what is left, and never look a vector up.
+What was read of a vector, and how far each list has come, bound the vector's
+score from below and above. A query stops when only few vectors can still be
+among its best; their final scores are then worked out and compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,39 +21,44 @@ from recordferry.llm.numbering import with_row_keys
 
 SHARD_ROWS = 4_096
 QUERY_ROWS = 8_192
-STEPS = 16  # parts in which a list is read
+CONTENDERS = 64  # vectors of a shard whose final scores are worked out for a query
 SCALE = 256
+_TOGETHER = 256  # queries whose bounds are kept at a time
 
 
 class SortedLists:
-    """The vectors of a shard, as one sorted list per component."""
+    """The vectors of a shard, as two lists per component: largest first, for
+    queries with a positive weight there, and smallest first for the others."""
 
     def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
-        self.rows = np.argsort(vectors, axis=0, kind="stable").T
-        self.values = np.take_along_axis(vectors.T, self.rows, axis=1).astype(np.float64)
-
-    def contenders(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Rows that may be among the ``k`` best: all that are, and few others."""
-        count, lists = len(self.vectors), np.flatnonzero(query)
-        if count <= 4 * k or len(lists) == 0:
-            return np.arange(count)
-        weights = query[lists].astype(np.float64)
-        falling = (weights > 0)[:, None]
-        rows, values = self.rows[lists], self.values[lists]
-        rows = np.where(falling, rows[:, ::-1], rows)
-        gains = np.where(falling, values[:, ::-1], values) * weights[:, None]
-        known, unread = np.zeros(count), np.ones((count, len(lists)))
-        number, step = np.arange(len(lists))[:, None], -(-count // STEPS)
-        for start in range(0, count, step):
-            read, gained = rows[:, start:start + step], gains[:, start:start + step]
-            known += np.bincount(read.ravel(), gained.ravel(), count)
-            unread[read, number] = 0
-            lower, upper = known + unread @ gains[:, -1], known + unread @ gained[:, -1]
-            left = np.flatnonzero(upper >= np.partition(lower, count - k)[count - k])
-            if len(left) <= 4 * k:
-                break
-        return left
+        rising = np.argsort(vectors, axis=0, kind="stable")
+        self.rows = np.hstack([rising[::-1], rising])
+        self.values = np.take_along_axis(np.hstack([vectors, vectors]), self.rows, axis=0)
+
+    def contenders(self, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For each query, the rows that may be among its ``k`` best: all that
+        are, and few others."""
+        count, lists = self.values.shape
+        weights = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).T
+        # floats of 32 bits are exact for integers below 2 ** 24
+        largest = np.abs(self.values).max(initial=0) * np.abs(weights).sum(axis=0).max(initial=0)
+        values = self.values.astype(np.float32 if largest < 1 << 24 else np.float64)
+        weights = weights.astype(values.dtype)
+        # what is not read yet counts as the list's last value, or as the latest read
+        least, unread = np.tile(values[-1:], (count, 1)), np.ones((count, lists), bool)
+        waiting, done, number = np.arange(len(queries)), 0, np.arange(lists)
+        while len(waiting):
+            upto = done + max((count - done) // 2, 1)
+            least[self.rows[done:upto], number], unread[self.rows[done:upto], number] = values[done:upto], False
+            done, most, later = upto, np.where(unread, values[upto - 1], least), []
+            for some in np.split(waiting, range(_TOGETHER, len(waiting), _TOGETHER)):
+                lower, upper = least @ weights[:, some], most @ weights[:, some]
+                possible = upper >= np.partition(lower, count - k, axis=0)[count - k]
+                ready = (possible.sum(axis=0) <= CONTENDERS) | (done == count)
+                later.append(some[~ready])
+                for i in np.flatnonzero(ready):
+                    yield some[i], np.flatnonzero(possible[:, i])
+            waiting = np.concatenate(later)
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -71,14 +78,15 @@ def _search(k: int):
             vectors, asked = _matrix(rows["vector"]), _matrix(queries["asked"])
             width = min(vectors.shape[1], asked.shape[1])  # a missing component counts as 0
             vectors, asked = np.ascontiguousarray(vectors[:, :width]), asked[:, :width]
-            lists, keys, ids = SortedLists(vectors), rows["row"].to_numpy(), rows["id"].to_numpy()
-            for query, own in zip(asked, queries["query"].to_numpy(), strict=True):
-                left = lists.contenders(query, min(k + 1, len(rows)))  # one may be the query itself
-                left = left[keys[left] != own]
-                scores = vectors[left] @ query
+            keys, ids, own = rows["row"].to_numpy(), rows["id"].to_numpy(), queries["query"].to_numpy()
+            # one row more, as one may be the query itself
+            for i, left in SortedLists(vectors).contenders(asked, min(k + 1, len(rows))):
+                left = left[keys[left] != own[i]]
+                scores = vectors[left] @ asked[i]
                 best = np.lexsort((ids[left], -scores))[:k]
-                found.append(pd.DataFrame({"query": own, "vec_id": ids[left[best]], "score": scores[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query": [], "vec_id": [], "score": []})
+                found.append((np.full(len(best), own[i]), ids[left[best]], scores[best]))
+        columns = map(np.concatenate, zip(*found, strict=True)) if found else ([], [], [])
+        return pd.DataFrame(dict(zip(("query", "vec_id", "score"), columns, strict=True)))
 
     return search
 

@@ -45,8 +45,8 @@ def test_few_and_no_rows(spark):
 def test_reading_stops_early_with_all_of_the_best():
     rng = np.random.default_rng(2)
     vectors = np.floor(256 * (rng.normal(size=(20, 16))[rng.integers(0, 20, 3000)] + rng.normal(size=(3000, 16)) / 8)).astype(np.int64)
-    lists = top_scores.SortedLists(vectors)
-    for query in vectors[:20]:
-        left = lists.contenders(query, 6)
-        scores = vectors @ query
+    found = dict(top_scores.SortedLists(vectors).contenders(vectors[:20], 6))
+    assert len(found) == 20
+    for i, left in found.items():
+        scores = vectors @ vectors[i]
         assert set(np.flatnonzero(scores >= np.sort(scores)[-6])) <= set(left)
