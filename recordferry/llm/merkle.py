@@ -39,16 +39,17 @@ def _parents(nodes: Column) -> Column:
     return F.transform(pairs, lambda i: digest(F.get(nodes, i * 2), F.coalesce(F.get(nodes, i * 2 + 1), F.lit(""))))
 
 
-def _subtrees(nodes: DataFrame) -> DataFrame:
-    """``(tree, block, height, places, levels)``: the nodes of a stored level by
-    aligned subtree, with all levels up to the next stored one computed."""
+def _subtrees(nodes: DataFrame, more: list[str] | None = None) -> DataFrame:
+    """``(tree, block, height, members, levels)``: the nodes of a stored level by
+    aligned subtree, with all levels up to the next stored one computed. The
+    columns named in ``more`` stay with their nodes."""
     block = F.shiftright("place", LEVELS)
     grouped = nodes.groupBy("tree", block.alias("block")).agg(
-        F.first("height").alias("height"), F.sort_array(F.collect_list(F.struct("place", "node"))).alias("members"))
+        F.first("height").alias("height"), F.sort_array(F.collect_list(F.struct("place", "node", *(more or [])))).alias("members"))
     steps = F.slice(F.array(*(F.lit(i) for i in range(LEVELS))), 1, F.greatest(F.lit(0), F.least(F.lit(LEVELS), "height")))
     lowest = F.array(F.transform("members", lambda member: member["node"])).cast("array<array<string>>")
     levels = F.aggregate(steps, lowest, lambda below, _: F.concat(below, F.array(_parents(F.element_at(below, -1)))))
-    return grouped.select("tree", "block", "height", F.col("members.place").alias("places"), levels.alias("levels"))
+    return grouped.select("tree", "block", "height", "members", levels.alias("levels"))
 
 
 def stored_levels(nodes: DataFrame) -> list[DataFrame]:
@@ -71,43 +72,50 @@ def stored_levels(nodes: DataFrame) -> list[DataFrame]:
     return levels
 
 
-def proofs(levels: list[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
-    """``(tree, place, siblings)`` of every leaf, or of the ``wanted`` ones, given
-    as ``(tree, place)``.
+def _siblings(place: Column) -> Column:
+    """The other node of each pair on the way from ``place`` to the root of its
+    subtree, with whether it stands before."""
+    def other(step: Column) -> Column:
+        number = F.call_function("shiftright", place, step)
+        before = number.bitwiseAND(F.lit(1)) == 1
+        inside = number + F.when(before, -1).otherwise(1) - F.call_function("shiftright", F.shiftleft("block", LEVELS), step)
+        return F.struct(F.get(F.get("levels", step), inside.cast("int")).alias("node"), before.alias("before"))
 
-    ``siblings`` lists, from the leaf's level to below the root, the other node
-    of each pair as ``node`` (NULL where there is none) and whether it stands
-    ``before``. Only subtrees on the way of a wanted leaf are computed.
+    # the subtree's own root has no sibling in it
+    return F.transform(F.slice(F.array(*(F.lit(i) for i in range(LEVELS))), 1, F.size("levels") - 1), other)
+
+
+def proofs(levels: list[DataFrame], leaves: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """``leaves`` plus ``siblings``, or only the ``wanted`` leaves, given as
+    ``(tree, place)``.
+
+    ``leaves`` is the lowest level with any further columns. ``siblings`` lists,
+    from the leaf's level to below the root, the other node of each pair as
+    ``node`` (NULL where there is none) and whether it stands ``before``. Only
+    subtrees on the way of a wanted leaf are computed.
     """
-    ways = [wanted.select("tree", "place").distinct()] if wanted is not None else None
+    ways = [wanted.select("tree", "place").distinct()] if wanted is not None else []
     for _ in levels[1:] if ways else ():
         ways.append(ways[-1].select("tree", F.shiftright("place", LEVELS).alias("place")).distinct())
-    rest = levels[-1].select("tree", "place", F.expr("cast(array() AS array<struct<node: string, before: boolean>>)").alias("siblings"))
-    for i in reversed(range(len(levels) - 1)):
-        nodes = levels[i]
+    more = [c for c in leaves.columns if c not in ("tree", "place", "node", "height")]
+    height = levels[0].select("tree", "height").distinct()
+    found = levels[-1].select("tree", "place", F.lit(None).cast("array<struct<node: string, before: boolean>>").alias("siblings"))
+    for i in reversed(range(max(len(levels) - 1, 1))):
+        nodes = leaves.join(height, "tree") if i == 0 else levels[i]
+        kept = more if i == 0 else []
         if ways:
-            asked = ways[i + 1].select("tree", F.col("place").alias("_block"))
+            asked = ways[min(i + 1, len(ways) - 1)].select("tree", F.col("place").alias("_block"))
             nodes = nodes.join(asked, (nodes["tree"] == asked["tree"]) & (F.shiftright("place", LEVELS) == F.col("_block")), "left_semi")
-
-        def sibling(place: Column, step: Column) -> Column:
-            number = F.call_function("shiftright", place, step)
-            before = number.bitwiseAND(F.lit(1)) == 1
-            inside = (number + F.when(before, -1).otherwise(1)
-                      - F.call_function("shiftright", F.shiftleft("block", LEVELS), step))
-            return F.struct(F.get(F.get("levels", step), inside.cast("int")).alias("node"), before.alias("before"))
-
-        steps = F.sequence(F.lit(0), F.size("levels") - 2)
-        own = F.when(F.size("levels") > 1, F.transform("places", lambda place: F.struct(
-            place.alias("place"), F.transform(steps, lambda step: sibling(place, step)).alias("siblings")))).otherwise(
-            F.transform("places", lambda place: F.struct(place.alias("place"), F.expr(
-                "cast(array() AS array<struct<node: string, before: boolean>>)").alias("siblings"))))
-        lower = _subtrees(nodes).select("tree", "block", F.explode(own).alias("own")).select(
-            "tree", "block", "own.place", F.col("own.siblings").alias("lower"))
-        upper = rest.select("tree", F.col("place").alias("block"), F.col("siblings").alias("upper"))
-        rest = lower.join(upper, ["tree", "block"]).select("tree", "place", F.concat("lower", "upper").alias("siblings"))
+        own = F.transform("members", lambda member: F.struct(member.alias("member"), _siblings(member["place"]).alias("lower")))
+        # both sides are dealt out by subtree, so the lower part stays where it was made
+        lower = _subtrees(nodes, kept).select("tree", "block", F.explode(own).alias("own")).select(
+            "tree", "block", "own.member.place", *(["own.member.node"] if i == 0 else []), *(f"own.member.{c}" for c in kept), "own.lower")
+        upper = found.select("tree", F.col("place").alias("block"), F.col("siblings").alias("_upper"))
+        found = (lower.join(upper, ["tree", "block"]).withColumn("siblings", F.concat("lower", F.coalesce("_upper", F.array())))
+                 .drop("block", "lower", "_upper"))
         if ways:
-            rest = rest.join(ways[i], ["tree", "place"], "left_semi")
-    return rest
+            found = found.join(ways[i], ["tree", "place"], "left_semi")
+    return found
 
 
 def fold(leaf: Column, siblings: Column) -> Column:
@@ -116,17 +124,15 @@ def fold(leaf: Column, siblings: Column) -> Column:
         other["before"], digest(other["node"], node)).otherwise(digest(node, other["node"])))
 
 
-def number_rows(rows: DataFrame, group: str, order: list[str]) -> tuple[DataFrame, DataFrame]:
+def number_rows(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     """``rows`` plus ``tree`` and ``place``: the rank of its ``group``, NULL
-    first, and its own rank in the group by ``order``, both from 0. Also the
-    groups, as ``(group, tree)``."""
+    first, and its own rank in the group by ``order``, both from 0."""
     ranked = with_sequence(rows.withColumn("_order", F.struct(group, *order)), "_order", out="_rank", start=0).drop("_order")
     starts = materialize(ranked.groupBy(group).agg(F.min("_rank").alias("_start")), "groups")
     groups = materialize(with_sequence(starts, "_start", out="tree", start=0), "groups")
     same = groups.withColumnRenamed(group, "_group")
     placed = ranked.join(same, ranked[group].eqNullSafe(same["_group"]))
-    return (placed.withColumn("place", F.col("_rank") - F.col("_start")).select(*rows.columns, "tree", "place"),
-            groups.select(group, "tree"))
+    return placed.withColumn("place", F.col("_rank") - F.col("_start")).select(*rows.columns, "tree", "place")
 
 
 def prove_rows(leaves: DataFrame, group: str, order: list[str], leaf: str = "leaf") -> DataFrame:
@@ -136,17 +142,15 @@ def prove_rows(leaves: DataFrame, group: str, order: list[str], leaf: str = "lea
     ``leaf`` is a row's digest. Rows are placed by ``order`` and then digest, so
     repeated rows take neighbouring places; NULL comes first everywhere.
     """
-    numbered, _ = number_rows(leaves, group, [*order, leaf])
-    numbered = materialize(numbered, "leaves")
-    levels = stored_levels(numbered.select("tree", "place", F.col(leaf).alias("node")))
+    numbered = materialize(number_rows(leaves, group, [*order, leaf]).withColumnRenamed(leaf, "node"), "leaves")
+    levels = stored_levels(numbered)
     subroots = levels[-1].select(F.lit(0).alias("tree"), F.col("tree").alias("place"), "node")
     top = stored_levels(subroots)
     last = top[-1].first()
-    root = F.lit(last["node"] if last else None).cast("string")
-    upper = (proofs(top).join(top[0].select("place", F.col("node").alias("subroot")), "place")
-             .select(F.col("place").alias("tree"), F.col("siblings").alias("_upper"), "subroot", root.alias("root")))
-    return (numbered.join(proofs(levels), ["tree", "place"]).join(upper, "tree")
-            .select(*leaves.columns, "subroot", "root", F.concat("siblings", "_upper").alias("siblings")))
+    upper = proofs(top, top[0].drop("height")).select(F.col("place").alias("tree"), F.col("siblings").alias("_upper"), F.col("node").alias("subroot"))
+    return (proofs(levels, numbered).join(upper, "tree").withColumnRenamed("node", leaf)
+            .select(*leaves.columns, "subroot", F.lit(last["node"] if last else None).cast("string").alias("root"),
+                    F.concat("siblings", "_upper").alias("siblings")))
 
 
 def document_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:

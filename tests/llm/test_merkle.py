@@ -68,7 +68,7 @@ def test_proof_of_one_row_reads_its_subtrees_only(spark):
     levels = merkle.stored_levels(leaves)
     assert [level.count() for level in levels] == [1000, 32, 1]
     wanted = spark.createDataFrame([(0, 999), (0, 31)], "tree int, place long")
-    rows = merkle.proofs(levels, wanted).collect()
+    rows = merkle.proofs(levels, leaves, wanted).collect()
     root, ways = plain_tree([sha(str(i)) for i in range(1000)])
     assert levels[-1].first()["node"] == root
     assert {r.place: [s.node for s in r.siblings if s.node] for r in rows} == {i: ways[i] for i in (999, 31)}
