@@ -27,8 +27,8 @@ LONGEST = 3
 LEAST = 10
 SCALE = 1_000_000
 COVERED = 50  # percent of a phrase's uses inside one longer phrase that make it a mere part
-RUN_BYTES = 1 << 22  # text that a task counts at a time
-GROUP_BYTES = 1 << 23  # text whose phrases are added up in one group
+RUN_BYTES = 1 << 21  # text that a task counts at a time
+GROUP_BYTES = 1 << 22  # text whose phrases are added up in one group
 RANK_BUCKETS = 64
 
 # A-Z in lower case, tabs as spaces, and what ends a piece as a line end.
