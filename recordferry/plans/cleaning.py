@@ -35,7 +35,7 @@ def mobile_validity(spark: SparkSession, source_dir: str) -> DataFrame:
 def plan_speed_units(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each catalog plan's speed text parsed into integer speed and unit."""
     p = read_plans(spark, source_dir)
-    return p.select("src_ord", "Speed", parsing.parse_speed("Speed").alias("speed"),
+    return p.select("src_ord", p["Speed"].alias("speed_text"), parsing.parse_speed("Speed").alias("speed"),
                     parsing.parse_unit("Speed").alias("unit"))
 
 

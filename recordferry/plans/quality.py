@@ -9,7 +9,7 @@ and semi-joins on the tables' keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordferry.functions import contacts, parsing, validation
@@ -17,6 +17,7 @@ from recordferry.operators.components import connected_components
 from recordferry.operators.dedup import keep_first
 from recordferry.operators.joins import broadcast_if_small
 from recordferry.operators.lookups import lookup_id
+from recordferry.operators.matching import match_owners
 from recordferry.plans.normalized import PLACEHOLDER_ACCOUNT, STATUS_DEFAULT
 from recordferry.sources.schemas import CLIENT_COLUMNS
 from recordferry.sources.tables import read_bills, read_clients, read_plans, read_table
@@ -206,7 +207,7 @@ def client_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         F.struct(F.lit(col).alias("column_name"), F.col(col).alias("value"))
         for col in CLIENT_COLUMNS])).alias("cell")).select("cell.column_name", "cell.value")
     pad = f"[{PAD_CHARACTERS.encode('unicode_escape').decode()}]"
-    padded = (F.col("value") != "") & F.col("value").rlike(f"^{pad}|{pad}$")
+    padded = (F.col("value") != "") & F.col("value").rlike(f"^{pad}|{pad}\\z")
     # one row per distinct (column, value), long values as digests: the partial
     # aggregate collapses repeated values on every task before the shuffle
     short = F.when(F.length("value") > 64, F.sha2("value", 256)).otherwise(F.col("value"))
@@ -245,29 +246,47 @@ def migration_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("placeholder_records").cast("long"))
 
 
-def contact_keys(clients: DataFrame) -> DataFrame:
-    """``(AccountNumber, key)`` for every valid email and mobile of a record.
+def contact_keys() -> Column:
+    """The contacts that tell a customer: sorted, each once, and none for most
+    placeholders and typing errors.
 
-    Emails are lower-cased; mobiles are the stored numbers (first two contact
-    parts) that pass the mobile rule, with white space removed.
+    A valid email counts in lower case; mobiles are the stored numbers (first two
+    contact parts) that pass the mobile rule, with white space removed.
     """
-    mobile = contacts.clean_mobile("ContactNumber")
-    alt = contacts.clean_mobile_alt("ContactNumber")
-
     def mobile_key(m):
         return F.when(validation.is_valid_mobile(m),
                       F.concat(F.lit("m:"), F.regexp_replace(m, r"(?U)\s", "")))
 
     email_key = F.when(validation.is_valid_email("Email"), F.concat(F.lit("e:"), F.lower("Email")))
-    keys = F.filter(F.array(email_key, mobile_key(mobile), mobile_key(alt)), lambda k: k.isNotNull())
-    return (clients.where(F.col("AccountNumber").isNotNull())
-            .select("AccountNumber", F.explode(keys).alias("key")))
+    keys = F.array(email_key, mobile_key(contacts.clean_mobile("ContactNumber")), mobile_key(contacts.clean_mobile_alt("ContactNumber")))
+    return F.array_sort(F.array_distinct(F.array_compact(keys)))
+
+
+def account_contacts(clients: DataFrame) -> DataFrame:
+    """``(AccountNumber, key)`` for every contact key of a record."""
+    return clients.where(F.col("AccountNumber").isNotNull()).select("AccountNumber", F.explode(contact_keys()).alias("key"))
 
 
 def accounts_sharing_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts linked, directly or through others, by a shared contact."""
-    edges = contact_keys(read_clients(spark, source_dir))
+    edges = account_contacts(read_clients(spark, source_dir))
     labels = connected_components(edges, node="AccountNumber", key="key")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes.where(F.col("group_size") >= 2), "component")
             .select("AccountNumber", F.col("component").alias("group_id"), "group_size"))
+
+
+def placeholder_account_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every record under the placeholder account, how many real accounts
+    share a contact with it, and which one if there is just one.
+
+    Records with the same contacts are looked up once, so a contact that a large
+    share of all records has costs no more than any other.
+    """
+    clients = read_clients(spark, source_dir)
+    records = clients.where(F.col("AccountNumber") == PLACEHOLDER_ACCOUNT).select("src_ord", contact_keys().alias("keys"))
+    owned = account_contacts(clients.where(F.col("AccountNumber") != PLACEHOLDER_ACCOUNT)).withColumnRenamed("AccountNumber", "owner")
+    askers = records.select(F.col("keys").alias("asker")).distinct()
+    found = match_owners(askers.select("asker", F.explode("asker").alias("key")), owned)
+    return (records.join(found, F.col("keys") == F.col("asker"), "left")
+            .select("src_ord", F.coalesce("owners", F.lit(0)).alias("candidates"), F.col("owner").alias("matched_account")))

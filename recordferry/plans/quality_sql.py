@@ -113,19 +113,31 @@ SELECT sum(n)::BIGINT AS source_records,
        coalesce(sum(n) FILTER (WHERE AccountNumber = '0000000000'), 0)::BIGINT AS placeholder_records
 FROM k"""
 
-# Connected components by repeated min-label propagation over shared contact keys.
-ACCOUNTS_SHARING_CONTACTS_SQL = f"""
-WITH RECURSIVE s AS (
-  SELECT AccountNumber, Email, {parts('ContactNumber')} AS p FROM client WHERE AccountNumber IS NOT NULL),
+# The contacts of every record, as CTEs that end in e(src_ord, a, k).
+_CONTACTS = f"""
+s AS (
+  SELECT src_ord, AccountNumber, Email, {parts('ContactNumber')} AS p FROM client WHERE AccountNumber IS NOT NULL),
 m AS (
-  SELECT AccountNumber, Email,
+  SELECT src_ord, AccountNumber, Email,
          CASE WHEN {'coalesce(length(p[1]) BETWEEN 6 AND 15, false)'} THEN p[1] END AS m1,
          CASE WHEN len(p) >= 2 AND coalesce(length(p[2]) BETWEEN 6 AND 15, false) THEN p[2] END AS m2
   FROM s),
 e AS (
-  SELECT DISTINCT AccountNumber AS a, 'e:' || lower(Email) AS k FROM m WHERE {email_ok('Email')}
-  UNION SELECT AccountNumber, 'm:' || regexp_replace(m1, '\\s', '', 'g') FROM m WHERE {mobile_ok('m1')}
-  UNION SELECT AccountNumber, 'm:' || regexp_replace(m2, '\\s', '', 'g') FROM m WHERE {mobile_ok('m2')}),
+  SELECT DISTINCT src_ord, AccountNumber AS a, 'e:' || lower(Email) AS k FROM m WHERE {email_ok('Email')}
+  UNION SELECT src_ord, AccountNumber, 'm:' || regexp_replace(m1, '\\s', '', 'g') FROM m WHERE {mobile_ok('m1')}
+  UNION SELECT src_ord, AccountNumber, 'm:' || regexp_replace(m2, '\\s', '', 'g') FROM m WHERE {mobile_ok('m2')})"""
+
+PLACEHOLDER_ACCOUNT_MATCHES_SQL = f"""
+WITH {_CONTACTS},
+f AS (
+  SELECT x.src_ord, count(DISTINCT y.a) AS n, min(y.a) AS a
+  FROM e x JOIN e y ON x.k = y.k WHERE x.a = '0000000000' AND y.a <> '0000000000' GROUP BY x.src_ord)
+SELECT c.src_ord, coalesce(f.n, 0) AS candidates, CASE WHEN f.n = 1 THEN f.a END AS matched_account
+FROM client c LEFT JOIN f ON c.src_ord = f.src_ord WHERE c.AccountNumber = '0000000000'"""
+
+# Connected components by repeated min-label propagation over shared contact keys.
+ACCOUNTS_SHARING_CONTACTS_SQL = f"""
+WITH RECURSIVE {_CONTACTS},
 pairs AS (SELECT DISTINCT x.a AS a, y.a AS b FROM e x JOIN e y ON x.k = y.k),
 reach(a, b) AS (
   SELECT a, b FROM pairs

@@ -68,6 +68,13 @@ PORTAL_USER = _struct([
 USER_SUBSCRIPTION = _struct([("user_id", L), ("subscription_id", S)])
 USER_ROLE = _struct([("user_id", L), ("role_id", L)])
 
+# What every run logs of each record; no passwords.
+B = T.BooleanType()
+IMPORT_LOG = _struct([
+    ("src_ord", L), ("AccountNumber", S), ("AccountName", S), ("ClientName", S), ("with_enye", B),
+    ("mobile_ok", B), ("mobile_alt_ok", B), ("email_ok", B), ("mobile_rejected", S),
+    ("mobile_alt_rejected", S), ("email_rejected", S), ("date_rejected", S)])
+
 # Wide target schema.
 WIDE_PLAN = _struct([
     ("id", L), ("name", S), ("description", S), ("speed", T.IntegerType()),

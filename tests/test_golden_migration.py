@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from recordferry.functions.credentials import bcrypt_verify
 from recordferry.plans import audit, jobs, normalized, provisioning, repairs, wide
 from recordferry.sources import schemas
-from recordferry.sources.sinks import BatchedState
+from recordferry.sources.sinks import BatchedState, read_import_logs
 from recordferry.sources.tables import read_table, read_target
 
 from golden import write_source
@@ -85,8 +85,9 @@ def test_second_normalized_run_changes_nothing(spark, source, workdir):
     second = jobs.migrate_normalized(spark, source, target, reports)
     assert all(n == 0 for n in second.written.values())
     assert _state(spark, target) == before
-    log = spark.read.parquet(f"{reports}/import_log")
-    assert log.count() == 4 and "Password" not in log.columns
+    log = read_import_logs(spark, f"{reports}/import_log")
+    assert _rows(log, "run_id", "src_ord") == [(run, i) for run in (1, 2) for i in (1, 2, 3, 4)]
+    assert "Password" not in log.columns
 
 
 @pytest.fixture(scope="module")
@@ -103,8 +104,11 @@ def test_restart_after_any_step_gives_one_run(spark, one_run, workdir, stop_afte
     source, expected = one_run
     twice = f"{workdir}/twice"
     jobs.migrate_normalized(spark, source, twice, f"{workdir}/r2", stop_after=stop_after)
-    jobs.migrate_normalized(spark, source, twice, f"{workdir}/r2")
+    again = jobs.migrate_normalized(spark, source, twice, f"{workdir}/r2")
     assert _state(spark, twice) == expected
+    # the stopped run went on under its number and logged every record once
+    assert again.run_id == 1
+    assert _rows(read_import_logs(spark, f"{workdir}/r2/import_log"), "run_id", "src_ord") == [(1, i) for i in (1, 2, 3, 4)]
 
 
 def test_wide_rerun_with_same_as_of_changes_nothing(spark, source, workdir):

@@ -5,11 +5,14 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from recordferry.operators.components import connected_components
 from recordferry.operators.dedup import keep_first, keep_last
 from recordferry.operators.loading import insert_if_absent, insert_new, upsert, with_unknown_member
+from recordferry.operators import lookups
 from recordferry.operators.lookups import lookup_id, lookup_id_like
+from recordferry.operators.matching import match_owners
 from recordferry.operators.sequence import with_sequence
 
 
@@ -161,6 +164,49 @@ def test_pattern_lookup_matches_python_like(spark):
     assert got == expected
 
 
+def test_fragments_find_what_comparing_all_names_finds(spark, monkeypatch):
+    rng = random.Random(11)
+    text = lambda letters, n: "".join(rng.choice(letters) for _ in range(rng.randrange(n)))
+    dim = spark.createDataFrame([(i, text("aAbBñ%_\\\\ ", 9)) for i in range(400)] + [(900, None), (901, "ab" * 60)], "id long, name string")
+    made = {text("abÑ%%__\\\\ ", 8) for _ in range(300)} | {"%", "", "_", "%a%", "%ba%ab%", "%" * 50_000 + "ab"}
+    patterns = spark.createDataFrame([(p,) for p in made], "p string")
+    found = []
+    for limit in (10_000, 0):
+        monkeypatch.setattr(lookups, "COMPARE_ALL_NAMES", limit)
+        found.append(sorted((r.p, r._dim_name, r._dim_id) for r in lookups.pattern_matches(patterns, "p", dim, "name", "id").collect()))
+    assert len(found[0]) > 500 and found[0] == found[1]
+
+
+def test_fragments_leave_few_names_to_compare(spark):
+    names = spark.range(100_000).select(F.concat(F.lit("Plan "), F.md5(F.col("id").cast("string"))).alias("_dim_name"), F.col("id").alias("_dim_id"))
+    patterns = spark.createDataFrame([("plan c4ca4238%",), ("%5b875%",), ("plan%",), ("plan _%zz%",)], "p string")
+    counts = {r.p: r["count"] for r in lookups.fragment_matches(patterns, "p", names).groupBy("p").count().collect()}
+    assert counts["plan%"] == 100_000 and "plan _%zz%" not in counts
+    assert max(counts["plan c4ca4238%"], counts["%5b875%"]) < 5_000
+
+
+@pytest.mark.parametrize("end", ["", "\\", "_", "%"])
+def test_a_very_long_pattern_gets_its_default(spark, end):
+    dim = spark.createDataFrame([(1, "Fiber 25")], "id long, name string")
+    recs = spark.createDataFrame([("_a\\b" * 25_000 + end,), ("fiber" + "%" * 3,)], "p string")
+    assert [r.plan for r in lookup_id_like(recs, "p", dim, "name", "id", 0, "plan").collect()] == [0, 1]
+
+
+def test_owners_of_shared_keys(spark, monkeypatch):
+    rng = random.Random(4)
+    owned = [(rng.choice("abcdefgh"), f"o{rng.randrange(30)}") for _ in range(80)] + [("hot", f"o{i}") for i in range(60)]
+    asked = [(f"r{i}", rng.choice(["a", "b", "c", "d", "hot", "none", "solo"])) for i in range(60) for _ in range(rng.randrange(4))]
+    owned += [("solo", "o99"), ("solo", "o99")]
+    got = {r.asker: (r.owners, r.owner) for r in match_owners(
+        spark.createDataFrame(asked, "asker string, key string"), spark.createDataFrame(owned, "key string, owner string")).collect()}
+    expected = {}
+    for asker in {a for a, _ in asked}:
+        owners = {o for a, k in asked if a == asker for key, o in owned if key == k}
+        if owners:
+            expected[asker] = (len(owners), min(owners) if len(owners) == 1 else None)
+    assert got == expected
+
+
 def test_exact_lookup_preserves_rows_and_takes_lowest_id(spark):
     dim = spark.createDataFrame([(4, "Disconnected"), (9, "Disconnected"), (2, "Active")],
                                 "id long, status string")

@@ -79,6 +79,7 @@ QUERIES = {
     "client_column_profile": quality.client_column_profile,
     "migration_reconciliation": quality.migration_reconciliation,
     "accounts_sharing_contacts": quality.accounts_sharing_contacts,
+    "placeholder_account_matches": quality.placeholder_account_matches,
     "stream_contact_audit": streaming.stream_contact_audit,
     "stream_import_log": streaming.stream_import_log,
     "stream_normalized_subscriptions": streaming.stream_normalized_subscriptions,
