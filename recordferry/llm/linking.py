@@ -1,9 +1,10 @@
 """Classes of similar rows, found through candidate groups of any size.
 
 Classes need connections, not all pairs. In every candidate group each row is
-first compared with the group's smallest row only. Rows that this leaves in
-different classes are then compared across classes, so no link between two
-classes is missed while a group of thousands of copies stays cheap.
+first compared with the group's most central row only: the one that shares
+groups with most rows, as the text does that others were copied from. Rows that
+this leaves in different classes are then compared across classes, so no link
+between two classes is missed while a group of thousands of copies stays cheap.
 """
 
 from __future__ import annotations
@@ -32,22 +33,26 @@ def linked_classes(rows: DataFrame, verify: Callable[[DataFrame], DataFrame], cl
     nodes to the similar ones.
     """
     placed = rows.select("node", F.explode("groups").alias("group"))
-    firsts = placed.groupBy("group").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    shared = materialize(placed.join(firsts.drop("last"), "group"), "groups")
-    with_first = shared.where("node > first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    sizes = placed.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    grouped = materialize(placed.join(sizes, "group"), "groups")
+    met = grouped.groupBy("node").agg(F.sum("size").alias("met"))
+    firsts = grouped.join(met, "node").groupBy("group").agg(F.max(F.struct("met", "node"))["node"].alias("first"))
+    shared = materialize(grouped.select("node", "group").join(firsts, "group"), "groups")
+    with_first = (shared.where("node != first")
+                  .select(F.greatest("node", "first").alias("a"), F.least("node", "first").alias("b")).distinct())
     near = materialize(verify(with_first), "links")
     first_classes = _classes(near)
 
     # groups whose rows ended in several classes: rows outside the class of
-    # the group's smallest row meet all rows of other classes
+    # the group's central row meet all rows of other classes
     classed = shared.join(first_classes, "node", "left").withColumn("class", F.coalesce("component", "node")).drop("component")
     mixed = classed.groupBy("group").agg(F.min("class").alias("low"), F.max("class").alias("high"),
-                                         F.min(F.struct("node", "class"))["class"].alias("main")).where("low < high")
+                                         F.min(F.when(F.col("node") == F.col("first"), F.col("class"))).alias("main")).where("low < high")
     opened = materialize(classed.join(mixed.select("group", "main"), "group").join(rows, "node"), "open")
     a, b = opened.where("class != main").alias("a"), opened.alias("b")
     across = a.join(b, (F.col("a.group") == F.col("b.group")) & (F.col("a.class") != F.col("b.class"))
                     & ((F.col("b.class") == F.col("b.main")) | (F.col("a.node") > F.col("b.node"))) & close
-                    # pairs with the smallest row were verified above
+                    # pairs with the central row were verified above
                     & (F.col("a.node") != F.col("a.first")) & (F.col("b.node") != F.col("b.first"))
                     # each pair once: in the smallest group that both are in
                     & (F.array_min(F.array_intersect("a.groups", "b.groups")) == F.col("a.group")))

@@ -27,8 +27,8 @@ from recordferry.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 25, 5
-REGISTERS = 128  # the last three complete the packed signature only
+BANDS, ROWS = 34, 7
+REGISTERS = 256  # the last ones complete the packed signature only
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 # Four bits of each register are kept for estimates; unrelated registers
 # agree on them once in 16.
