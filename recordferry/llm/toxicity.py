@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordferry.llm.numbering import with_row_keys
 from recordferry.llm.words import byte_runs, constants, normal_words
 from recordferry.session import materialize
 
@@ -217,8 +218,16 @@ def score(docs: DataFrame, model: ClassModels) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below one half, unchanged."""
-    return score(docs, train(docs, labels)).where("toxicity < 0.5").select(docs.columns)
+    """``docs`` without those that score above one half. Without any label all
+    documents score one half and stay.
+
+    Only the keys of toxic documents leave the scoring step, so no task both
+    scores and writes whole texts.
+    """
+    keyed = with_row_keys(docs)
+    model = train(docs.select("doc_id", "text"), labels)
+    toxic = materialize(score(keyed.select("_row", "text"), model).where("toxicity > 0.5").select("_row"), "toxic")
+    return keyed.join(toxic, "_row", "left_anti").select(docs.columns)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
