@@ -1,6 +1,6 @@
 """Find benchmark items quoted in training documents, words replaced or not.
 
-Spaced seeds: a mask covers eight neighbouring words and ignores two of them,
+Spaced seeds: a mask covers eight neighbouring words and ignores three of them,
 so a hit survives a replaced word that plain word runs would not. The masked
 hashes of the benchmark and of every document are joined, and each hit is
 verified on the words around it: the document is contaminated when some
@@ -22,8 +22,9 @@ from recordferry.llm.numbering import with_row_keys
 from recordferry.llm.words import constants, mix, normal_words, word_runs
 from recordferry.session import materialize
 
-# Six of eight words count; any two masks ignore different words.
-MASKS = ("11011011", "11101101", "10110111")
+# Five of eight words count. Whichever fifth of the words of a stretch is
+# replaced, some mask fits in somewhere without a replaced word.
+MASKS = ("11001011", "10111001", "00011111", "01110110")
 SPAN = 8
 # The filter of benchmark hashes has 2**FILTER_BITS bits (8 MB), whatever the
 # size of the benchmark; a full filter only lets more windows into the join.

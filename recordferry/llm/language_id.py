@@ -26,11 +26,11 @@ from recordferry.llm.pieces import load_pieces, matcher
 from recordferry.llm.words import normal_words
 
 LANGUAGE_DOCS = 2_000
-LANGUAGE_WORDS = 100_000
 HASH_BUCKETS = 64
 ROUNDS = 3
-# Longer words are cut, so that no product of probabilities underflows.
-WORD_LETTERS = 40
+# Longer words are cut: a product of this many letter probabilities, each above
+# 1e-12, is still a number that a double holds.
+WORD_LETTERS = 25
 REMEMBERED_WORDS = 400_000
 UNKNOWN = 1e-8  # of a letter outside the vocabulary, in every language
 UNDETERMINED = "und"
@@ -178,12 +178,11 @@ def train(docs: DataFrame, vocabulary: str, text: str = "text", lang: str = "lan
     parts = F.regexp_replace(F.rtrim("words"), f"([^ ]{{{WORD_LETTERS}}})(?=[^ ])", "$1 ")
     counted = (training_texts(words).select("lang", "copies", F.explode(F.split(parts, " ")).alias("word"))
                .groupBy("lang", "word").agg(F.sum("copies").alias("n")))
-    frequent = (counted.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word")))
-                .where(F.col("place") <= LANGUAGE_WORDS).drop("place")).persist()
-    languages = sorted(row["lang"] for row in frequent.select("lang").distinct().collect())
+    counted = counted.persist()
+    languages = sorted(row["lang"] for row in counted.select("lang").distinct().collect())
     if not languages:
         return LanguageModels([], pieces, np.empty((len(pieces) + 1, 0)))
-    numbered = frequent.join(F.broadcast(spark.createDataFrame(list(enumerate(languages)), "language int, lang string")), "lang")
+    numbered = counted.join(F.broadcast(spark.createDataFrame(list(enumerate(languages)), "language int, lang string")), "lang")
     numbered = numbered.select("language", "word", "n")
     probability = np.full((len(pieces) + 1, len(languages)), 1.0 / len(pieces))
     probability[-1] = UNKNOWN
@@ -197,7 +196,7 @@ def train(docs: DataFrame, vocabulary: str, text: str = "text", lang: str = "lan
         total[:-1] += 0.01  # pieces that a language never used stay possible
         probability = total / total.sum(axis=0)
         probability[-1] = UNKNOWN
-    frequent.unpersist()
+    counted.unpersist()
     return LanguageModels(languages, pieces, probability)
 
 

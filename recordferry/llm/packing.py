@@ -46,8 +46,9 @@ class WordEncoder:
         return b"".join(i.to_bytes(4, "little") for i in ids)
 
     def _word(self, word: str) -> bytes:
-        # letters and the mark after them are separate tokens in any case
-        if len(word) > 1 and word[-1] in ",.;:!?" and word[:-1].isalpha():
+        # letters and the mark after them are separate tokens, unless lowering
+        # leaves a combining dot before the mark
+        if len(word) > 1 and word[-1] in ",.;:!?" and word[:-1].isalpha() and "İ" not in word:
             return self._letters(word[:-1]) + self._letters(word[-1])
         return self._letters(word)
 

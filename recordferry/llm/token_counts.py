@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -42,12 +43,12 @@ class PieceCounter:
         costs one piece per byte of UTF-8."""
         best = [0.0] + [float("-inf")] * len(word)
         count = [0] * (len(word) + 1)
-        gaps = [i for i, letter in enumerate(word) if letter not in self.single]
+        gaps = deque(i for i, letter in enumerate(word) if letter not in self.single)
         gaps.append(len(word))  # never reached
 
         def cross(until: int) -> None:
             while gaps[0] < until:
-                i = gaps.pop(0)
+                i = gaps.popleft()
                 if best[i] + self.unknown > best[i + 1]:
                     best[i + 1] = best[i] + self.unknown
                     count[i + 1] = count[i] + len(word[i].encode("utf-8", "replace"))

@@ -77,7 +77,9 @@ def page_links(pages: DataFrame) -> DataFrame:
     HTML, as written there."""
     targets = F.array(F.regexp_extract(F.regexp_extract("html", _CANONICAL, 0), _HREF, 1),
                       F.regexp_extract(F.regexp_extract("html", _REFRESH, 0), _REFRESH_URL, 1))
-    return pages.select("url", F.explode(targets).alias("target")).where("target != ''")
+    written = pages.select("url", F.explode(targets).alias("target")).where("target != ''")
+    # HTML writes the & between parameters as an entity
+    return written.withColumn("target", F.regexp_replace("target", "(?i)&(amp|#38|#x26);", "&"))
 
 
 def with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
