@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordferry.operators.changes import export_changes, with_new_values
 from recordferry.session import new_workspace
 from recordferry.sources import schemas
 from recordferry.sources.sinks import write_table
@@ -33,3 +34,17 @@ def _csv_options() -> dict[str, str]:
 def land_client_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """The client export landed as a Parquet table in a fresh workspace."""
     return land_clients(spark, source_dir, new_workspace(spark, "client-landing"))
+
+
+def client_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What was inserted, deleted, changed or moved between two client exports,
+    with the names of the columns that a changed record differs in."""
+    return (export_changes(old, new, "src_ord", "AccountNumber", schemas.CLIENT_COLUMNS)
+            .withColumnsRenamed({"old_place": "old_src_ord", "new_place": "new_src_ord"}))
+
+
+def land_client_changes(old: DataFrame, new: DataFrame, target_path: str) -> None:
+    """Write the changes with the values of the new records, from which
+    ``operators.changes.apply_changes`` makes the new export of the old."""
+    changes = export_changes(old, new, "src_ord", "AccountNumber", schemas.CLIENT_COLUMNS)
+    write_table(with_new_values(changes, new, "src_ord"), target_path, mode="errorifexists")
