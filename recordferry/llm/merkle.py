@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordferry.operators.joins import broadcast_if_small
 from recordferry.operators.sequence import with_sequence
 from recordferry.session import materialize
 
@@ -55,14 +56,13 @@ def _subtrees(nodes: DataFrame, more: list[str] | None = None) -> DataFrame:
 def stored_levels(nodes: DataFrame) -> list[DataFrame]:
     """The stored levels of all trees, lowest first, each staged as a table.
 
-    ``nodes`` holds the leaves as ``(tree, place, node)``; places count from 0
-    within a tree. ``height`` is the number of levels above a node. The last
+    ``nodes`` holds the leaves as ``(tree, place, node)``, with any further
+    columns; places count from 0 within a tree. ``height`` is the number of levels above a node. The last
     table has one row per tree: its root.
     """
-    sizes = nodes.groupBy("tree").agg(F.max("place").alias("last"))
+    sizes = materialize(nodes.groupBy("tree").agg(F.max("place").alias("last")), "trees")
     height = F.length(F.bin("last")) * (F.col("last") > 0).cast("int")
-    levels = [materialize(nodes.join(sizes.select("tree", height.alias("height")), "tree")
-                          .select("tree", "place", "node", "height"), "tree-level")]
+    levels = [materialize(nodes.join(broadcast_if_small(sizes.select("tree", height.alias("height"))), "tree"), "tree-level")]
     highest = levels[0].agg(F.max("height")).first()[0] or 0
     while highest > 0:
         above = _subtrees(levels[-1]).select("tree", F.col("block").alias("place"), F.col("levels")[F.size("levels") - 1][0].alias("node"),
@@ -85,24 +85,21 @@ def _siblings(place: Column) -> Column:
     return F.transform(F.slice(F.array(*(F.lit(i) for i in range(LEVELS))), 1, F.size("levels") - 1), other)
 
 
-def proofs(levels: list[DataFrame], leaves: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """``leaves`` plus ``siblings``, or only the ``wanted`` leaves, given as
+def proofs(levels: list[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
+    """The leaves plus ``siblings``, or only the ``wanted`` leaves, given as
     ``(tree, place)``.
 
-    ``leaves`` is the lowest level with any further columns. ``siblings`` lists,
-    from the leaf's level to below the root, the other node of each pair as
-    ``node`` (NULL where there is none) and whether it stands ``before``. Only
-    subtrees on the way of a wanted leaf are computed.
+    ``siblings`` lists, from the leaf's level to below the root, the other node
+    of each pair as ``node`` (NULL where there is none) and whether it stands
+    ``before``. Only subtrees on the way of a wanted leaf are computed.
     """
     ways = [wanted.select("tree", "place").distinct()] if wanted is not None else []
     for _ in levels[1:] if ways else ():
         ways.append(ways[-1].select("tree", F.shiftright("place", LEVELS).alias("place")).distinct())
-    more = [c for c in leaves.columns if c not in ("tree", "place", "node", "height")]
-    height = levels[0].select("tree", "height").distinct()
+    more = [c for c in levels[0].columns if c not in ("tree", "place", "node", "height")]
     found = levels[-1].select("tree", "place", F.lit(None).cast("array<struct<node: string, before: boolean>>").alias("siblings"))
     for i in reversed(range(max(len(levels) - 1, 1))):
-        nodes = leaves.join(height, "tree") if i == 0 else levels[i]
-        kept = more if i == 0 else []
+        nodes, kept = levels[i], more if i == 0 else []
         if ways:
             asked = ways[min(i + 1, len(ways) - 1)].select("tree", F.col("place").alias("_block"))
             nodes = nodes.join(asked, (nodes["tree"] == asked["tree"]) & (F.shiftright("place", LEVELS) == F.col("_block")), "left_semi")
@@ -131,7 +128,7 @@ def number_rows(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     starts = materialize(ranked.groupBy(group).agg(F.min("_rank").alias("_start")), "groups")
     groups = materialize(with_sequence(starts, "_start", out="tree", start=0), "groups")
     same = groups.withColumnRenamed(group, "_group")
-    placed = ranked.join(same, ranked[group].eqNullSafe(same["_group"]))
+    placed = ranked.join(broadcast_if_small(same), ranked[group].eqNullSafe(same["_group"]))
     return placed.withColumn("place", F.col("_rank") - F.col("_start")).select(*rows.columns, "tree", "place")
 
 
@@ -142,13 +139,14 @@ def prove_rows(leaves: DataFrame, group: str, order: list[str], leaf: str = "lea
     ``leaf`` is a row's digest. Rows are placed by ``order`` and then digest, so
     repeated rows take neighbouring places; NULL comes first everywhere.
     """
-    numbered = materialize(number_rows(leaves, group, [*order, leaf]).withColumnRenamed(leaf, "node"), "leaves")
-    levels = stored_levels(numbered)
+    levels = stored_levels(materialize(number_rows(leaves, group, [*order, leaf]).withColumnRenamed(leaf, "node"), "leaves"))
     subroots = levels[-1].select(F.lit(0).alias("tree"), F.col("tree").alias("place"), "node")
     top = stored_levels(subroots)
     last = top[-1].first()
-    upper = proofs(top, top[0].drop("height")).select(F.col("place").alias("tree"), F.col("siblings").alias("_upper"), F.col("node").alias("subroot"))
-    return (proofs(levels, numbered).join(upper, "tree").withColumnRenamed("node", leaf)
+    upper = proofs(top).select(F.col("place").alias("tree"), F.col("siblings").alias("_upper"), F.col("node").alias("subroot"))
+    # one row per group
+    upper = broadcast_if_small(materialize(upper, "groups"))
+    return (proofs(levels).join(upper, "tree").withColumnRenamed("node", leaf)
             .select(*leaves.columns, "subroot", F.lit(last["node"] if last else None).cast("string").alias("root"),
                     F.concat("siblings", "_upper").alias("siblings")))
 
