@@ -24,7 +24,7 @@ def name_index(dim: DataFrame, name: str, id_col: str) -> DataFrame:
 
 
 def lookup_id(df: DataFrame, key: str, dim: DataFrame, dim_name: str, dim_id: str,
-              default: int, out: str, check_size: bool = False) -> DataFrame:
+              default: int | None, out: str, check_size: bool = False) -> DataFrame:
     """``df`` plus ``out``: the lowest id whose name equals ``key`` exactly.
 
     Row count is preserved. The dimension is read from its own table, so
@@ -124,7 +124,7 @@ def pattern_index(df: DataFrame, pattern: str, dim: DataFrame, dim_name: str,
 
 
 def lookup_id_like(df: DataFrame, pattern: str, dim: DataFrame, dim_name: str, dim_id: str,
-                   default: int, out: str, patterns_from: DataFrame | None = None) -> DataFrame:
+                   default: int | None, out: str, patterns_from: DataFrame | None = None) -> DataFrame:
     """``df`` plus ``out``: the lowest id whose name matches the record's pattern.
 
     The pattern index is built from the distinct values of ``patterns_from``

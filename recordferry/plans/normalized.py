@@ -76,18 +76,21 @@ def loaded_plans(spark: SparkSession, source_dir: str) -> DataFrame:
     return dimensions.load_normalized_plans(dimensions.plan_candidates(read_plans(spark, source_dir)))
 
 
-def resolve_keys(records: DataFrame, dims: Dimensions,
-                 patterns_from: DataFrame | None = None) -> DataFrame:
-    """Add the five dimension ids of the normalized schema."""
-    df = lookup_id(records, "Status", dims.statuses, "status", "id", STATUS_DEFAULT, "status_id")
-    df = lookup_id_like(df, "Profile", dims.plans, "name", "id", PLAN_DEFAULT, "plan_id",
+def resolve_modes(records: DataFrame, dims: Dimensions, default: int | None = MODE_DEFAULT) -> DataFrame:
+    """Add the ids of the two modes and of the connection type."""
+    df = lookup_id(records, "SubscriptionMode", dims.subscription_modes, "name", "id", default, "subscription_mode_id")
+    df = lookup_id(df, "DisconnectionMode", dims.disconnection_modes, "name", "id", default, "disconnection_mode_id")
+    return lookup_id(df, "ConnectionType", dims.connection_types, "name", "id", default, "connection_type_id")
+
+
+def resolve_keys(records: DataFrame, dims: Dimensions, patterns_from: DataFrame | None = None,
+                 defaults: bool = True) -> DataFrame:
+    """Add the five dimension ids of the normalized schema. A value without a
+    match gets its default id, or NULL if ``defaults`` is off."""
+    df = lookup_id(records, "Status", dims.statuses, "status", "id", STATUS_DEFAULT if defaults else None, "status_id")
+    df = lookup_id_like(df, "Profile", dims.plans, "name", "id", PLAN_DEFAULT if defaults else None, "plan_id",
                         patterns_from=patterns_from)
-    df = lookup_id(df, "SubscriptionMode", dims.subscription_modes, "name", "id",
-                   MODE_DEFAULT, "subscription_mode_id")
-    df = lookup_id(df, "DisconnectionMode", dims.disconnection_modes, "name", "id",
-                   MODE_DEFAULT, "disconnection_mode_id")
-    return lookup_id(df, "ConnectionType", dims.connection_types, "name", "id",
-                     MODE_DEFAULT, "connection_type_id")
+    return resolve_modes(df, dims, MODE_DEFAULT if defaults else None)
 
 
 def new_account_records(clients: DataFrame, existing: DataFrame | None) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import importlib
 from importlib import resources
 
-_MODULES = ["normalized_sql", "wide_sql", "provisioning_sql", "quality_sql"]
+_MODULES = ["normalized_sql", "wide_sql", "merging_sql", "provisioning_sql", "quality_sql"]
 
 
 def _constants() -> dict[str, str]:

@@ -56,6 +56,7 @@ SUBSCRIBER_DETAIL = _struct([
     ("facebook_url", S), ("address", S)])
 SUBSCRIPTION_PROFILE = _struct([("id", S), ("mode", S), ("username", S), ("password", S)])
 SUBSCRIPTION_INSTALLATION = _struct([("id", S), ("date", D), ("address", S)])
+ASSIGNED_ACCOUNT = _struct([("customer_key", S), ("account", S)])
 PLAN = _struct([
     ("id", L), ("name", S), ("description", S), ("speed", T.IntegerType()),
     ("unit", S), ("price", L), ("tx", S), ("rx", S)])

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from recordferry.plans import (
-    audit, cleaning, jobs, landing, lookups_report, normalized, quality, reference_sql, wide)
+    audit, cleaning, conversion, jobs, landing, lookups_report, merging, normalized, quality, reference_sql, wide)
 from recordferry.streaming import jobs as streaming
 
 from compare import duck_views, rows
@@ -50,6 +50,8 @@ QUERIES = {
     "normalized_import_log": normalized.normalized_import_log,
     "normalized_client_rejects": normalized.normalized_client_rejects,
     "normalized_final_state_after_restart": jobs.normalized_final_state_after_restart,
+    "migrate_merged_accounts": merging.migrate_merged_accounts,
+    "convert_wide_subscriptions": conversion.convert_wide_subscriptions,
     "last_record_per_account": wide.last_record_per_account,
     "server_lookup": wide.server_lookup,
     "grouping_lookup": wide.grouping_lookup,
