@@ -6,7 +6,7 @@ hashes of the benchmark and of every document are joined, and each hit is
 verified on the words around it: the document is contaminated when some
 stretch of ``window`` words holding the hit (the whole item if it is shorter)
 agrees with the item in at least ``min_equal`` of its words, position by
-position.
+position. Items shorter than a mask must be quoted whole, word for word.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordferry.llm.numbering import with_row_keys
-from recordferry.llm.words import constants, mix, normal_words, word_runs
+from recordferry.llm.words import constants, mix, normal_words, shingles, word_runs
 from recordferry.session import materialize
 
 # Five of eight words count. Whichever fifth of the words of a stretch is
@@ -83,6 +83,52 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int, pad: int, min_words
                     ], names=["id", "seed", "position", "words", "around"])
 
 
+def _whole_runs(batches: Iterator[pa.RecordBatch], widths: list[int], filter_words) -> Iterator[pa.RecordBatch]:
+    """Hashes of all runs of so many words that pass the filter; without a
+    filter, of the texts that have just so many words."""
+    for batch in batches:
+        ids, texts = batch.columns
+        for first, words, bounds in word_runs(texts):
+            lengths = np.diff(bounds)
+            owner = np.repeat(np.arange(len(lengths)), lengths)
+            for width in widths:
+                if len(words) < width:
+                    continue
+                runs = mix(shingles(words, width) + np.uint64(width))
+                start = np.arange(len(runs))
+                row = owner[:len(runs)]
+                keep = start + width <= bounds[1:][row]
+                if filter_words is None:
+                    keep &= lengths[row] == width
+                else:
+                    slot = runs & np.uint64((1 << FILTER_BITS) - 1)
+                    bits = filter_words.value[(slot >> np.uint64(6)).astype(np.int64)]
+                    keep &= ((bits >> (slot & np.uint64(63))) & np.uint64(1)).astype(bool)
+                hits = np.flatnonzero(keep)
+                yield pa.RecordBatch.from_arrays([
+                    ids.take(pa.array(first + row[hits])), pa.array(runs[hits].view(np.int64)),
+                    pa.array(hits - bounds[row[hits]]), pa.array(np.full(len(hits), width, dtype=np.int64)),
+                ], names=["id", "seed", "start", "words"])
+
+
+def _whole_quotes(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Quotes of the items that no mask fits into; None if there are none.
+    Both tables are ``(id, words)``."""
+    count = F.size(F.split("words", " ")) - 1
+    # at most SPAN - 1 numbers
+    widths = sorted(r.n for r in items.select(count.alias("n")).where(F.col("n").between(1, SPAN - 1)).distinct().collect())
+    if not widths:
+        return None
+    shape = "id {}, seed long, start long, words long"
+    item_runs = items.mapInArrow(lambda it: _whole_runs(it, widths, None), shape.format(items.schema["id"].dataType.simpleString()))
+    bitmap = _filter(item_runs)
+    doc_runs = docs.mapInArrow(lambda it: _whole_runs(it, widths, bitmap), shape.format(docs.schema["id"].dataType.simpleString()))
+    # a short item may stand in a text many times: its first place is enough
+    firsts = doc_runs.groupBy("id", "seed", "words").agg(F.min("start").alias("start"))
+    return (firsts.join(item_runs.select(F.col("id").alias("item_id"), "seed"), "seed")
+            .select("id", "item_id", "start", F.col("words").alias("equal_words"), F.col("words").alias("compared_words")))
+
+
 def _verified(batches: Iterator[pa.RecordBatch], window: int, min_equal: float) -> Iterator[pa.RecordBatch]:
     """Hits whose surroundings agree, with the best stretch's equal words."""
     reach = window - SPAN
@@ -128,25 +174,29 @@ def quoted_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item
     document that quotes an item: where its best stretch starts, in words, and
     how many of the compared words agree.
 
-    Items under eight words are no evidence and match nothing; neither do NULL
-    or empty texts. Repeated items each report their own rows; documents that
+    Items under eight words are found only where all their words stand in a row;
+    leave out items that are common phrases. NULL and empty texts match
+    nothing. Repeated items each report their own rows; documents that
     share an id are taken as one.
     """
     if window < SPAN:
         raise ValueError(f"window must be at least {SPAN} words")
     kinds = {c: df.schema[c].dataType.simpleString() for df, c in ((docs, doc_id), (items, item_id))}
     shape = "id {}, seed long, position long, words long, around binary"
-    item_seeds = (items.select(F.col(item_id).alias("id"), normal_words(text).alias("words"))
-                  .mapInArrow(lambda it: _windows(it, window, 1, SPAN, None), shape.format(kinds[item_id])))
+    item_words = items.select(F.col(item_id).alias("id"), normal_words(text).alias("words"))
+    doc_words = docs.select(F.col(doc_id).alias("id"), normal_words(text).alias("words"))
+    item_seeds = item_words.mapInArrow(lambda it: _windows(it, window, 1, SPAN, None), shape.format(kinds[item_id]))
     bitmap = _filter(item_seeds)
-    doc_seeds = (docs.select(F.col(doc_id).alias("id"), normal_words(text).alias("words"))
-                 .mapInArrow(lambda it: _windows(it, window, 0, 1, bitmap), shape.format(kinds[doc_id])))
+    doc_seeds = doc_words.mapInArrow(lambda it: _windows(it, window, 0, 1, bitmap), shape.format(kinds[doc_id]))
     hits = doc_seeds.drop("words").join(item_seeds.select(
         F.col("id").alias("item_id"), "seed", F.col("position").alias("item_position"),
         F.col("words").alias("item_words"), F.col("around").alias("item_around")), "seed")
     found = hits.mapInArrow(
         lambda it: _verified(it, window, min_equal),
         f"id {kinds[doc_id]}, item_id {kinds[item_id]}, start long, equal_words long, compared_words long")
+    whole = _whole_quotes(doc_words, item_words)
+    if whole is not None:
+        found = found.unionByName(whole)
     best = F.max(F.struct("equal_words", (-F.col("start")).alias("back"), "compared_words")).alias("best")
     return (found.groupBy("id", "item_id").agg(best)
             .select(F.col("id").alias(doc_id), F.col("item_id").alias(item_id), (-F.col("best.back")).alias("start"),

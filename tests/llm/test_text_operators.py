@@ -55,6 +55,21 @@ def test_quotes_are_found_despite_replaced_words(spark):
     assert decontamination.quoted_items(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_whole_only(spark):
+    rng = random.Random(17)
+    texts = {i: [rng.choice("abcd") for _ in range(rng.randint(0, 12))] for i in range(60)}
+    short = {i: [rng.choice("abcd") for _ in range(rng.randint(1, 7))] for i in range(100, 130)}
+    docs = documents(spark, [(i, " ".join(t)) for i, t in texts.items()] + [(99, None)])
+    items = spark.createDataFrame([(i, " ".join(t).upper() + "?") for i, t in short.items()] + [(200, None), (201, "")],
+                                  "item_id long, text string")
+    places = {(d, i): [at for at in range(len(t) - len(q) + 1) if t[at:at + len(q)] == q]
+              for d, t in texts.items() for i, q in short.items()}
+    found = {(r.doc_id, r.item_id): (r.start, r.equal_words, r.compared_words)
+             for r in decontamination.quoted_items(docs, items).collect()}
+    assert found == {(d, i): (at[0], len(short[i]), len(short[i])) for (d, i), at in places.items() if at}
+    assert found
+
+
 def test_prob_minhash_estimates_probability_jaccard():
     np = pytest.importorskip("numpy")
     from recordferry.llm.words import mix
