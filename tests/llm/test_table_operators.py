@@ -214,6 +214,21 @@ def test_pruned_search_keeps_its_recall():
     assert np.mean([len(set(a) & set(b)) / 20 for a, b in zip(found, exact, strict=True)]) > 0.95
 
 
+def test_search_is_exact_for_uneven_vectors(spark):
+    rng = np.random.default_rng(2)
+    few_directions = rng.normal(size=(2000, 5)) @ rng.normal(size=(5, 32))
+    lengths = rng.lognormal(0, 1, size=(2000, 1))
+    for vectors in (few_directions / np.linalg.norm(few_directions, axis=1, keepdims=True), rng.normal(size=(2000, 32)) * lengths):
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        found = {}
+        for r in neighbours.nearest(df, F.col("vec_id") % 20 == 0, 20, neighbours.SLACK).collect():
+            found.setdefault(r.query_id, set()).add(r.vec_id)
+        for q in range(0, 2000, 20):
+            scores = vectors @ vectors[q]
+            scores[q] = -np.inf
+            assert found[q] == set(np.argsort(-scores)[:20].tolist())
+
+
 def test_fullest_combination_equals_brute_force():
     rng = random.Random(9)
     for _ in range(200):
