@@ -5,6 +5,7 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from recordferry.functions.credentials import bcrypt_verify
 from recordferry.plans import audit, jobs, normalized, provisioning, repairs, wide
@@ -224,6 +225,18 @@ def test_users_may_keep_their_legacy_password(spark, source):
     assert all(bcrypt_verify(own[r.username] or r.username, r.password) for r in created)
 
 
+def test_hashing_is_spread_over_tasks(spark, tmp_path):
+    # made-up names, in one file that one task reads
+    details = spark.range(400).select(F.format_string("A%d", "id").alias("id"), F.lit("N/A").alias("email"), F.lit("N/A").alias("mobile"))
+    users = spark.createDataFrame([(7, "A1")], "id long, username string")
+    details.coalesce(1).write.parquet(f"{tmp_path}/subscriber_detail.parquet")
+    users.coalesce(1).write.parquet(f"{tmp_path}/portal_user.parquet")
+    stored = spark.read.parquet(f"{tmp_path}/subscriber_detail.parquet")
+    for created in (provisioning.new_user_rows(stored, users),):
+        tasks = created.groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) == 4 and sum(r["count"] for r in tasks) == 399
+
+
 def test_migration_then_provisioning(spark, source):
     got = jobs.migrate_and_provision(spark, source).collect()
     assert sorted((r.username, r.role_id, r.new_subscriber) for r in got) == [("A1", 3, True), ("A3", 3, True)]
