@@ -233,7 +233,8 @@ def test_hashing_is_spread_over_tasks(spark, tmp_path):
     users.coalesce(1).write.parquet(f"{tmp_path}/portal_user.parquet")
     stored = spark.read.parquet(f"{tmp_path}/subscriber_detail.parquet")
     passwords = spark.createDataFrame([("A2", "made-up")], "username string, password string")
-    for created in (provisioning.new_user_rows(stored, users), provisioning.new_user_rows(stored, users, passwords=passwords)):
+    for created in (provisioning.new_user_rows(stored, users), provisioning.new_user_rows(stored, users, passwords=passwords),
+                    provisioning.user_password_hashes(spark, str(tmp_path))):
         tasks = created.groupBy(F.spark_partition_id()).count().collect()
         assert len(tasks) == 4 and sum(r["count"] for r in tasks) == 399
 
