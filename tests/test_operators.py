@@ -251,3 +251,12 @@ def test_components_keep_only_the_last_rounds_staging(spark):
     labels = connected_components(spark.createDataFrame(chain, "node string, key string"))
     assert {r["component"] for r in labels.collect()} == {"n00"}
     assert len(label_folders() - before) <= 2
+
+
+def test_only_shared_contacts_link_accounts(spark):
+    from recordferry.plans.quality import shared_contacts
+
+    # made-up accounts and contacts; a repeated record is no second account
+    edges = [("A1", "x"), ("A1", "x"), ("A1", "y"), ("A2", "y"), ("A3", "z"), ("A3", "y"), ("A4", "w")]
+    found = shared_contacts(spark.createDataFrame(edges, "AccountNumber string, key string"))
+    assert sorted(map(tuple, found.collect())) == [("A1", "y"), ("A2", "y"), ("A3", "y")]
