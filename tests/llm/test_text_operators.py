@@ -191,6 +191,34 @@ def test_near_copies_of_lines_are_found_as_by_brute_force(spark):
     assert all(i >= 1000 for i in removed)
 
 
+def test_texts_within_an_edit_distance():
+    rng = random.Random(5)
+    for _ in range(300):
+        a = [rng.choice("abö 😀") for _ in range(rng.randint(0, 70))]
+        b = [c for c in a if rng.random() < 0.9] + rng.choices("ab", k=rng.randint(0, 3))
+        a, b = "".join(a), "".join(b)
+        distance = edit_distance(a, b)
+        assert [line_dedup.within_distance(a, b, distance + k) for k in (-1, 0, 1)] == [False, True, True]
+
+
+def test_letters_rule_out_only_lines_beyond_the_edit_distance(spark):
+    line = " ".join(prose(41, 40))
+    near, other = line[3:].replace("e", "i", 4), " ".join(["zzz", "qqq", "xkx"] * (len(line) // 12))
+    pairs = spark.createDataFrame([(1, line, near), (2, line, other)], "id int, x string, y string")
+    sides = [F.struct(F.length(c).alias("letters"), line_dedup._letter_counts(c).alias("counts")).alias(f"_{c}") for c in "xy"]
+    kept = pairs.select("id", *sides).where(line_dedup._letters_allow("_x", "_y", 0.9)).collect()
+    assert [r.id for r in kept] == [1]
+
+
+def test_very_long_lines_repeat_nearly(spark):
+    long = prose(51, 400)
+    near, far = list(long), prose(52, 200) + long[200:]
+    near[100] = "another"
+    docs = documents(spark, [(1, " ".join(long)), (2, " ".join(near)), (3, " ".join(far))])
+    removed = {r.doc_id: r.lines_removed for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert len(" ".join(long)) >= line_dedup.LONG and removed == {1: 0, 2: 1, 3: 0}
+
+
 def test_line_dedup_stays_inside_the_jvm(spark):
     plan = line_dedup.line_fingerprints(documents(spark, [(1, "a b c d e f")]).withColumn("_row", F.lit(1)), 5)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
