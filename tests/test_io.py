@@ -59,6 +59,15 @@ def test_state_keeps_the_latest_row_of_each_key(spark, workdir):
     assert stored(state) == latest
 
 
+def test_state_of_one_batch_is_read_without_a_shuffle(spark, workdir):
+    state = sinks.BatchedState(spark, f"{workdir}/state", schemas.WIDE_GROUPING, ["id"])
+    state.upsert(spark.createDataFrame([(1, "UNKNOWN"), (2, "Retail"), (None, "no key")], schemas.WIDE_GROUPING), 0)
+    assert sorted(map(tuple, state.read().collect())) == [(1, "UNKNOWN"), (2, "Retail")]
+    assert "Exchange" not in state.read()._jdf.queryExecution().toString()
+    state.upsert(spark.createDataFrame([(2, "Corporate")], schemas.WIDE_GROUPING), 1)
+    assert sorted(map(tuple, state.read(0).collect())) == [(1, "UNKNOWN"), (2, "Retail")]
+
+
 def test_staging_scope_removes_only_what_it_made(spark, workdir):
     import os
 
