@@ -28,7 +28,7 @@ from recordferry.session import materialize
 
 WINDOW = 4096
 END_OF_DOCUMENT = 2
-REMEMBERED_WORDS = 1_500_000  # about 300 MB
+REMEMBERED_WORDS = 300_000  # about 60 MB, which a Python worker keeps for later tasks
 # str.split() parts words at these characters, the tokenizer does not
 _NOT_SPACES = str.maketrans("", "", "\x1c\x1d\x1e\x1f")
 

@@ -34,6 +34,8 @@ CLASS_DOCS = 20_000
 FIT_DOCS = 10_000
 ORDER = 5  # bytes of UTF-8
 DISCOUNT = 0.75
+# letters counted or looked up at once; each takes about a hundred bytes of arrays
+RUN_BYTES = 1 << 17
 _KEY_BITS = 8 * ORDER
 _KEY_MASK = (1 << _KEY_BITS) - 1
 
@@ -62,7 +64,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The letter runs of all texts, counted where the text has a label."""
     for batch in batches:
         toxic = batch.column(1).fill_null(-1).to_numpy()
-        for first, data, offsets in byte_runs(batch.column(0)):
+        for first, data, offsets in byte_runs(batch.column(0), RUN_BYTES):
             grams, bounds = _grams(data, offsets)
             label = np.repeat(toxic[first:first + len(offsets) - 1], np.diff(bounds))
             # the label in the low bits, so one sort both groups and counts
@@ -140,7 +142,8 @@ class ClassModels:
         """Toxic minus ordinary log-likelihood per letter; 0 for texts too
         short to hold a run."""
         grams, bounds = _grams(data, offsets)
-        sums = np.concatenate([[0.0], np.cumsum(self.table.find(grams))])
+        found = [self.table.find(grams[i:i + RUN_BYTES]) for i in range(0, len(grams), RUN_BYTES)]
+        sums = np.cumsum(np.concatenate([[0.0], *found]))
         return (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)
 
     def fit(self, margins: np.ndarray, toxic: np.ndarray) -> None:

@@ -93,3 +93,34 @@ def test_staging_scope_removes_only_what_it_made(spark, workdir):
             failed = local(materialize(spark.range(2), "failed").inputFiles()[0])
             raise RuntimeError("job failed")
     assert not os.path.exists(failed)
+
+
+def test_shuffles_of_a_staged_step_are_deleted(spark):
+    import time
+
+    from recordferry.session import materialize
+
+    def shuffles():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {name for name in files.split("\n") if "shuffle_" in name}
+
+    before = shuffles()
+    counts = materialize(spark.range(20_000).selectExpr("id % 1000 AS k").groupBy("k").count(), "counts")
+    end = time.monotonic() + 20  # files go in the background
+    while shuffles() - before and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not shuffles() - before and counts.count() == 1000
+
+
+def test_texts_of_a_staged_step_reach_python_in_small_batches(spark):
+    import pyarrow as pa
+
+    from recordferry.session import materialize
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["bytes"])
+
+    texts = spark.range(0, 2000, 1, 1).selectExpr("repeat('x', 10000) AS text")
+    found = [r.bytes for r in materialize(texts.mapInArrow(sizes, "bytes long"), "sizes").collect()]
+    assert sum(found) >= 20_000_000 and max(found) < 6_000_000
