@@ -17,7 +17,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordferry.operators.dedup import keep_first, keep_last
+from recordferry.operators.dedup import keep_first, keep_first_unshuffled, keep_last
 
 
 def _any_null(keys: Sequence[str]):
@@ -61,10 +61,11 @@ def insert_if_absent(incoming: DataFrame, keys: Sequence[str], order: str,
 
 def insert_new(incoming: DataFrame, keys: Sequence[str], order: str,
                existing: DataFrame | None = None,
-               existing_keys: Sequence[str] | None = None) -> DataFrame:
+               existing_keys: Sequence[str] | None = None, unshuffled: bool = False) -> DataFrame:
     """Rows an ``ON CONFLICT DO NOTHING`` insert adds: stored rows win, then
-    the first row of the batch. Rows with a NULL key are not inserted."""
-    return keep_first(incoming, keys, order, exclude=_present(existing, keys, existing_keys))
+    the first row of the batch. Rows with a NULL key are not inserted.
+    ``unshuffled`` takes them by ``keep_first_unshuffled``."""
+    return (keep_first_unshuffled if unshuffled else keep_first)(incoming, keys, order, exclude=_present(existing, keys, existing_keys))
 
 
 def upsert(existing: DataFrame, incoming: DataFrame, keys: Sequence[str],

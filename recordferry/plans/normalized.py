@@ -93,9 +93,9 @@ def resolve_keys(records: DataFrame, dims: Dimensions, patterns_from: DataFrame
     return resolve_modes(df, dims, MODE_DEFAULT if defaults else None)
 
 
-def new_account_records(clients: DataFrame, existing: DataFrame | None) -> DataFrame:
+def new_account_records(clients: DataFrame, existing: DataFrame | None, unshuffled: bool = False) -> DataFrame:
     """First record of every account that is not yet a subscription."""
-    return insert_new(clients, ["AccountNumber"], "src_ord", existing, ["id"])
+    return insert_new(clients, ["AccountNumber"], "src_ord", existing, ["id"], unshuffled)
 
 
 def subscription_rows(resolved: DataFrame) -> DataFrame:
@@ -170,7 +170,7 @@ def new_subscriptions(clients: DataFrame, existing: DataFrame | None, dims: Dime
     then computed once, so the subscription row and its three children come
     from the same record and appends to the target cannot change them.
     """
-    records = new_account_records(keep_allowed(clients, allowed), existing)
+    records = new_account_records(keep_allowed(clients, allowed), existing, unshuffled=materialized)
     if materialized:
         records = materialize(records)
     return subscription_rows(resolve_keys(records, dims, patterns_from=clients)), records

@@ -7,8 +7,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from recordferry.operators import dedup
 from recordferry.operators.components import connected_components
-from recordferry.operators.dedup import keep_first, keep_last
+from recordferry.operators.dedup import keep_first, keep_first_unshuffled, keep_last
 from recordferry.operators.loading import insert_if_absent, insert_new, upsert, with_unknown_member
 from recordferry.operators import lookups
 from recordferry.operators.lookups import lookup_id, lookup_id_like
@@ -260,3 +261,22 @@ def test_only_shared_contacts_link_accounts(spark):
     edges = [("A1", "x"), ("A1", "x"), ("A1", "y"), ("A2", "y"), ("A3", "z"), ("A3", "y"), ("A4", "w")]
     found = shared_contacts(spark.createDataFrame(edges, "AccountNumber string, key string"))
     assert sorted(map(tuple, found.collect())) == [("A1", "y"), ("A2", "y"), ("A3", "y")]
+
+
+@pytest.mark.parametrize("bitmaps", [10_000, 0])
+def test_first_records_are_kept_without_a_shuffle(spark, monkeypatch, bitmaps):
+    monkeypatch.setattr(dedup, "MOST_BITMAPS", bitmaps)
+    rng = random.Random(3)
+    orders = [*range(-40, 2000), *rng.sample(range(10**6, 10**7), 500), 32768, 32769, 10**12]
+    rng.shuffle(orders)
+    rows = [(rng.choice([None, *(f"k{i}" for i in range(700))]), o, f"text {o}") for o in orders]
+    records = spark.createDataFrame(rows, "key string, o long, text string")
+    stored = spark.createDataFrame([(f"k{i}",) for i in range(0, 700, 3)], "key string")
+    first = {}
+    for key, o, text in sorted(rows, key=lambda r: r[1]):
+        if key is not None and int(key[1:]) % 3:
+            first.setdefault(key, (key, o, text))
+    found = keep_first_unshuffled(records, ["key"], "o", exclude=stored)
+    assert sorted(map(tuple, found.collect())) == sorted(first.values())
+    if bitmaps:
+        assert "Exchange hashpartitioning" not in found._jdf.queryExecution().toString()
