@@ -243,3 +243,17 @@ def test_migration_then_provisioning(spark, source):
     got = jobs.migrate_and_provision(spark, source).collect()
     assert sorted((r.username, r.role_id, r.new_subscriber) for r in got) == [("A1", 3, True), ("A3", 3, True)]
     assert len({r.user_id for r in got}) == 2 and all(r.user_id > 7 and bcrypt_verify(r.username, r.password) for r in got)
+
+
+def test_restart_into_tables_too_large_to_broadcast(spark, small_dir, workdir, monkeypatch):
+    def run(target, stop_after=None):
+        return jobs.migrate_normalized(spark, small_dir, target, f"{target}-reports", stop_after=stop_after)
+
+    whole = run(f"{workdir}/whole")
+    monkeypatch.setattr(jobs, "is_small", lambda df: False)
+    run(f"{workdir}/stopped", stop_after="subscriber_detail")
+    again = run(f"{workdir}/stopped")
+    assert again.written["subscriber_detail"] == 0 < again.written["subscription"]
+    for name in ("subscription", "subscriber_detail", "subscription_profile", "subscription_installation"):
+        ids = [r.id for r in spark.read.parquet(f"{workdir}/stopped/{name}").select("id").collect()]
+        assert len(ids) == len(set(ids)) == whole.written[name]
