@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import functools
 import os
+import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,19 @@ WINDOW = 4096
 END_OF_DOCUMENT = 2
 REMEMBERED_WORDS = 300_000  # about 60 MB, which a Python worker keeps for later tasks
 # str.split() parts words at these characters, the tokenizer does not
-_NOT_SPACES = str.maketrans("", "", "\x1c\x1d\x1e\x1f")
+_NOT_SPACES = "\x1c\x1d\x1e\x1f"
+
+
+class _Remembered(dict):
+    """Values by key; ``make`` gives those that are missing."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        found = self[key] = self.make(key)
+        return found
 
 
 class WordEncoder:
@@ -39,11 +52,11 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.known = _Remembered(self._word)
 
     def _encode(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: str) -> bytes:
         # letters and the mark after them are separate tokens, unless lowering
@@ -62,18 +75,11 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian 32-bit numbers."""
-        if len(text.translate(_NOT_SPACES)) != len(text):
+        if any(mark in text for mark in _NOT_SPACES):
             return self._encode(text)
-        words, known = text.split(), self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        try:
-            return b"".join([known[word] for word in words])
-        except KeyError:
-            for word in words:
-                if word not in known:
-                    known[word] = self._word(word)
-            return b"".join([known[word] for word in words])
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, text.split()))
 
 
 @functools.cache

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import timeit
 from itertools import combinations
 
 import numpy as np
@@ -53,6 +54,17 @@ def test_ids_equal_the_tokenizer_on_odd_letters():
         assert encoder.encode(text) == np.array(ids, "<u4").tobytes(), repr(text)
 
 
+def test_known_words_take_no_step_for_each_letter():
+    with open(WORD_IDS, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    text = " ".join(["é" * 1000] * 2000)
+
+    def seconds(step):
+        return min(timeit.repeat(step, number=1, repeat=5))
+
+    assert 4 * seconds(lambda: encoder.encode(text)) < seconds(lambda: text.translate({0x1c: None}))
+
+
 def test_tied_neighbours_are_the_smallest_ids(spark):
     rng = np.random.default_rng(6)
     vectors = rng.integers(-2, 3, (900, 5)).astype(float)
