@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from recordferry.functions.credentials import bcrypt_verify
 from recordferry.plans import audit, jobs, normalized, provisioning, repairs, wide
+from recordferry.session import session_conf
 from recordferry.sources import schemas
 from recordferry.sources.sinks import BatchedState, read_import_logs
 from recordferry.sources.tables import read_table, read_target
@@ -239,6 +240,17 @@ def test_hashing_is_spread_over_tasks(spark, tmp_path):
         assert len(tasks) == 4 and sum(r["count"] for r in tasks) == 399
 
 
+def test_hashing_is_spread_after_joins_too_large_to_broadcast(spark):
+    # made-up names and passwords
+    details = spark.range(200).select(F.format_string("A%d", "id").alias("id"), F.lit("N/A").alias("email"), F.lit("N/A").alias("mobile"))
+    users = spark.createDataFrame([(7, "A1")], "id long, username string")
+    passwords = details.select(F.col("id").alias("username"), F.lit("made-up").alias("password"))
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        created = provisioning.new_user_rows(details, users, passwords=passwords)
+        tasks = created.groupBy(F.spark_partition_id(), F.length("password")).count().collect()
+    assert len(tasks) == 4 and sum(r["count"] for r in tasks) == 199
+
+
 def test_migration_then_provisioning(spark, source):
     got = jobs.migrate_and_provision(spark, source).collect()
     assert sorted((r.username, r.role_id, r.new_subscriber) for r in got) == [("A1", 3, True), ("A3", 3, True)]
